@@ -57,7 +57,7 @@ def snapshot_quality(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("rooms_count") == S.ROOMS_SENTINEL, one)).alias("rooms_sentinel"),
         F.count(F.when(F.col("rooms_count").isNull(), one)).alias("rooms_null"),
         F.count(F.when(area.isNull() | F.isnan(area), one)).alias("area_bad"),
-        F.count(F.when(area > S.MAX_AREA, one)).alias("area_over"),
+        F.count(F.when(L.nan_to_null(area) > S.MAX_AREA, one)).alias("area_over"),
         F.count(F.when(F.col("price").isNull(), one)).alias("price_null"),
         F.count(F.when(F.col("price") > S.MAX_PRICE, one)).alias("price_over"),
         F.count(F.when(F.col("floor") > F.col("floors_count"), one)).alias("floor_above"),
