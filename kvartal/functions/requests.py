@@ -9,7 +9,7 @@ model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvartal import schemas as S
@@ -53,6 +53,27 @@ def parse_request(body: Column | str) -> Column:
     )
 
 
+def with_request_features(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the four features parsed from ``body`` as double columns.
+
+    Same rules as ``parse_request``, staged over several projections so the
+    JSON is parsed once per row and each field is trimmed once.
+    """
+    out = df.withColumn("_req", F.from_json(F.col(body), S.REQUEST_BODY_SCHEMA))
+    for field, feature in REQUEST_FIELDS.items():
+        out = out.withColumn(f"_txt_{feature}", F.regexp_replace(F.col("_req")[field], r"^\s+|\s+\z", ""))
+    for feature in REQUEST_FIELDS.values():
+        text = F.col(f"_txt_{feature}")
+        out = out.withColumn(f"_num_{feature}", F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    temps = ["_req"]
+    for feature in REQUEST_FIELDS.values():
+        value = F.col(f"_num_{feature}")
+        finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+        out = out.withColumn(feature, F.when(finite, value))
+        temps += [f"_txt_{feature}", f"_num_{feature}"]
+    return out.drop(*temps)
+
+
 def rejection_reason(features: Column | str) -> Column:
     """First failing check of a parsed request, NULL when it may be scored.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kvartal import schemas as S
 from kvartal import session as sess
-from kvartal.functions import price_text as PT
+from kvartal.functions.price_text import price_text, round_to_kopecks
 from kvartal.functions import requests as R
 from kvartal.operators import cleaning as C
 from kvartal.operators import models as MD
@@ -26,12 +26,8 @@ from kvartal.sources import registry as RG
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with the four parsed features and the rejection reason."""
-    return (
-        requests.withColumn("_f", R.parse_request("body"))
-        .select("*", *[F.col(f"_f.{f}").alias(f) for f in S.FEATURES])
-        .withColumn("reason", R.rejection_reason("_f"))
-        .drop("_f")
-    )
+    parsed = R.with_request_features(requests)
+    return parsed.withColumn("reason", R.rejection_reason(F.struct(*S.FEATURES)))
 
 
 def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -39,23 +35,23 @@ def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
     checked = parsed_requests(requests)
     scored = MD.predict(model, checked, output="_raw_price")
     ok = F.col("reason").isNull()
-    predicted = F.when(ok, PT.round_to_kopecks("_raw_price"))
+    predicted = F.when(ok, round_to_kopecks("_raw_price"))
     return scored.select(
         "request_id",
         R.request_status("reason").alias("status"),
         "reason",
         predicted.alias("predicted_price"),
         F.when(ok, predicted < 0).alias("negative_price"),
-        F.when(ok, PT.price_text(predicted)).otherwise(F.lit("error")).alias("result"),
+        F.when(ok, price_text(predicted)).otherwise(F.lit("error")).alias("result"),
     )
 
 
 def parse_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's four features parsed from each request body."""
     sess.configure(spark)
-    requests = landing.read_table(spark, tables_dir, "price_requests")
-    return requests.select("request_id", R.parse_request("body").alias("_f")).select(
-        "request_id", *[F.col(f"_f.{c}").alias(c) for c in ["total_meters", "rooms_count", "floors_count", "floor"]]
+    requests = landing.read_table(spark, tables_dir, "price_requests").select("request_id", "body")
+    return R.with_request_features(requests).select(
+        "request_id", "total_meters", "rooms_count", "floors_count", "floor"
     )
 
 
