@@ -39,3 +39,21 @@ def stream_snapshot_ingest(
     query = ingest_stream(rows, f"{out_dir}/conformed", f"{out_dir}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out_dir}/conformed")
+
+
+# DuckDB statement of the same result, used by the tests as an oracle.
+STREAM_SNAPSHOT_INGEST_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM listing_rows), k AS (
+  SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS fname FROM d
+)
+SELECT source_file, line_no, split_part(fname, '_', 1) AS segment,
+  try_strptime(regexp_extract(fname, '^[^_]*_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2})\.csv$', 1),
+               '%Y-%m-%d_%H-%M') AS snapshot_ts,
+  coalesce(TRY_CAST(regexp_extract(url, '/([0-9]+)/?$', 1) AS BIGINT), 0) AS url_id,
+  author, author_type, url, location, deal_type, accommodation_type, floor, floors_count, rooms_count,
+  CASE WHEN isnan(total_meters) THEN NULL ELSE total_meters END AS total_meters,
+  CASE WHEN isnan(price_per_month) THEN NULL ELSE price_per_month END AS price_per_month,
+  CASE WHEN isnan(commissions) THEN NULL ELSE commissions END AS commissions,
+  price, district, street, house_number, underground, residential_complex
+FROM k
+"""
