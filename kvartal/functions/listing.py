@@ -67,6 +67,12 @@ def snapshot_order(path: Column | str, line_no: Column | str = "line_no") -> Col
     )
 
 
+def newest_first(path: Column | str = "source_file", line_no: Column | str = "line_no") -> list[Column]:
+    """Sort expressions putting the most recent landed row first (see ``snapshot_order``)."""
+    ts = F.coalesce(snapshot_ts(path), F.lit(OLDEST).cast("timestamp_ntz"))
+    return [ts.desc(), _col(path).desc(), _col(line_no).desc()]
+
+
 def version_label(ts: Column | str, style: str = "minute") -> Column:
     """Label a time as ``yyyy-MM-dd_HH-mm`` (style ``minute``) or ``yyyyMMdd_HHmmss`` (``second``)."""
     fmt = {"minute": MINUTE_FORMAT, "second": SECOND_FORMAT}[style]

@@ -34,7 +34,7 @@ def load_keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_per_segment(keyed: DataFrame) -> DataFrame:
     """One row per (segment, url_id): newest scrape minute, then larger path, then larger line."""
-    return latest_per_key(keyed, ["segment", S.KEY], L.snapshot_order("source_file", "line_no"))
+    return latest_per_key(keyed, ["segment", S.KEY], L.newest_first("source_file", "line_no"))
 
 
 def cap_segments(deduped: DataFrame, n: int = S.SEGMENT_CAP) -> DataFrame:
@@ -74,7 +74,8 @@ def build_training_set(
 def dedup_listings_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surviving landed row (source_file, line_no) of every (segment, url_id)."""
     sess.configure(spark)
-    return dedup_per_segment(load_keyed_rows(spark, tables_dir)).select("segment", S.KEY, "source_file", "line_no")
+    keyed = load_keyed_rows(spark, tables_dir).select("segment", S.KEY, "source_file", "line_no")
+    return dedup_per_segment(keyed)
 
 
 def top_listings_per_segment(spark: SparkSession, tables_dir: str, n: int = S.SEGMENT_CAP) -> DataFrame:
@@ -92,7 +93,7 @@ def latest_listing_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = load_keyed_rows(spark, tables_dir).select(
         S.KEY, "source_file", "line_no", "rooms_count", "floor", "floors_count", "total_meters", "price"
     )
-    return latest_per_key(keyed, [S.KEY], L.snapshot_order("source_file", "line_no"))
+    return latest_per_key(keyed, [S.KEY], L.newest_first("source_file", "line_no"))
 
 
 def training_set_funnel(spark: SparkSession, tables_dir: str, cap: int = S.SEGMENT_CAP) -> DataFrame:
