@@ -104,26 +104,37 @@ def refresh_processed(raw: DataFrame, processed: DataFrame, key: str = S.KEY) ->
     return upsert_processed(processed, candidates, key)
 
 
-def apply_steps(
-    raw: DataFrame, processed: DataFrame, batch: DataFrame, first_step: str | None, key: str = S.KEY
-) -> tuple[DataFrame, DataFrame]:
-    """Apply a prepared batch of ordered steps; returns the new raw and processed tables.
+def collapse_batch(batch: DataFrame, key: str = S.KEY) -> DataFrame:
+    """Per key of a prepared batch: first row's fixed fields and load date, last row's updates, first step."""
+    return _collapse(batch, key)
 
-    ``first_step`` is the smallest ``_step`` value of the batch (the caller
-    knows it or computes it with one aggregate). A raw row untouched by the
-    first step is evaluated by the refresh after that step, so its state
-    before the batch is a candidate too.
-    """
-    raw = conform_raw(raw)
-    collapsed = _collapse(batch, key)
-    new_raw = _merge_raw(raw, collapsed, key)
 
-    # Raw state at the end of each step that touched the key: fixed fields
-    # from the merged table, updated fields from the step's last row.
+def merge_collapsed(raw: DataFrame, collapsed: DataFrame, key: str = S.KEY) -> DataFrame:
+    """The raw table after folding in a collapsed batch."""
+    return _merge_raw(conform_raw(raw), collapsed, key)
+
+
+def refresh_after_steps(
+    raw_before: DataFrame,
+    raw_after: DataFrame,
+    processed: DataFrame,
+    batch: DataFrame,
+    collapsed: DataFrame,
+    first_step: str | None,
+    key: str = S.KEY,
+) -> DataFrame:
+    """The processed table after every step of a batch, each followed by a full refresh.
+
+    Per key, the candidate states are the raw state at the end of each step
+    that touched it (fixed fields from ``raw_after``, updated fields from the
+    step's last row) and, when some step ran before the key's first one, its
+    state before the batch. The last passing state overwrites the processed
+    row; keys with none keep theirs.
+    """
     per_step = batch.groupBy(key, "_step").agg(
         F.max_by(F.struct(*S.UPDATED_ON_CONFLICT), F.col("_order")).alias("_s")
     )
-    fixed = new_raw.select(key, "rooms_count", "floor", "floors_count")
+    fixed = raw_after.select(key, "rooms_count", "floor", "floors_count")
     step_states = per_step.join(fixed, key).select(
         key,
         "_step",
@@ -133,7 +144,7 @@ def apply_steps(
         F.col("_s.total_meters").alias("total_meters"),
         F.col("_s.price").alias("price"),
     )
-    before = raw.join(collapsed.select(key, "_first_step"), key, "left")
+    before = conform_raw(raw_before).join(collapsed.select(key, "_first_step"), key, "left")
     if first_step is None:
         before = before.where(F.lit(False))
     else:
@@ -146,7 +157,50 @@ def apply_steps(
         .agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("_step")).alias("_s"))
         .select(key, "_s.*")
     )
-    return new_raw, upsert_processed(processed, candidates, key)
+    return upsert_processed(processed, candidates, key)
+
+
+def apply_steps(
+    raw: DataFrame, processed: DataFrame, batch: DataFrame, first_step: str | None, key: str = S.KEY
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a prepared batch of ordered steps; returns the new raw and processed tables.
+
+    ``first_step`` is the smallest ``_step`` value of the batch (the caller
+    knows it or computes it with one aggregate). Jobs that write both tables
+    should use ``collapse_batch``, ``merge_collapsed`` and
+    ``refresh_after_steps`` with the collapse and the new raw table read back
+    from storage, so the batch is collapsed once.
+    """
+    collapsed = _collapse(batch, key)
+    new_raw = _merge_raw(conform_raw(raw), collapsed, key)
+    return new_raw, refresh_after_steps(raw, new_raw, processed, batch, collapsed, first_step, key)
+
+
+def commit_steps(
+    raw: DataFrame,
+    processed: DataFrame,
+    batch: DataFrame,
+    first_step: str | None,
+    stage_dir: str,
+    raw_target: str,
+    processed_target: str,
+    key: str = S.KEY,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a prepared batch and write both tables, collapsing the batch once.
+
+    The collapse is written below ``stage_dir`` and the new raw table to
+    ``raw_target`` before the processed table is computed from them and
+    written to ``processed_target``; both tables are returned as read back.
+    """
+    spark = batch.sparkSession
+    _collapse(batch, key).write.mode("overwrite").parquet(f"{stage_dir}/collapsed")
+    collapsed = spark.read.parquet(f"{stage_dir}/collapsed")
+    _merge_raw(conform_raw(raw), collapsed, key).write.mode("overwrite").parquet(raw_target)
+    new_raw = spark.read.parquet(raw_target)
+    refresh_after_steps(raw, new_raw, processed, batch, collapsed, first_step, key).write.mode("overwrite").parquet(
+        processed_target
+    )
+    return new_raw, spark.read.parquet(processed_target)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str = S.KEY) -> DataFrame:

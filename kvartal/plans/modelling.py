@@ -409,3 +409,68 @@ SELECT request_id, avg(price) AS knn_price FROM ranked WHERE rn <= {k} GROUP BY
 
 
 KNN_PRICE_ESTIMATE_SQL = _knn_sql(5)
+
+_TEST_METRICS = """count(*) AS test_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+  CASE WHEN count(*) < 2 THEN NULL
+       WHEN var_pop(price) = 0 THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+       ELSE 1 - sum(e * e) / (var_pop(price) * count(*)) END AS r2"""
+
+EVALUATE_SAVED_MODEL_SQL = f"""
+WITH {COMPLETE_PROCESSED_SQL},
+{SPLIT_SQL},
+train AS (SELECT * FROM split WHERE split = 'train'),
+{_least_squares_sql("train")},
+pred AS (SELECT r.price, r.price - ({_PREDICTION}) AS e FROM split r, coef c WHERE r.split = 'test')
+SELECT {_TEST_METRICS} FROM pred
+"""
+
+TRAIN_PRICE_MODEL_FROM_TABLE_SQL = f"""
+WITH {COMPLETE_PROCESSED_SQL},
+{SPLIT_SQL},
+train AS (SELECT * FROM split WHERE split = 'train'),
+{_least_squares_sql("train")},
+pred AS (SELECT r.split, r.price, r.price - ({_PREDICTION}) AS e FROM split r, coef c)
+SELECT split, count(*) AS rows,
+  round(CASE WHEN count(*) < 2 THEN NULL
+             WHEN var_pop(price) = 0 THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+             ELSE 1 - sum(e * e) / (var_pop(price) * count(*)) END, 3) AS r2
+FROM pred GROUP BY split
+"""
+
+PUBLISH_PRICE_MODEL_SQL = f"""
+WITH {COMPLETE_PROCESSED_SQL},
+{_least_squares_sql("complete")}
+SELECT r.url_id,
+  CASE WHEN r.rooms_count IS NOT NULL AND r.floor IS NOT NULL AND r.floors_count IS NOT NULL
+            AND r.total_meters IS NOT NULL THEN {_PREDICTION} END AS predicted_price
+FROM processed_listings r, coef c
+"""
+
+
+def _batch_lifecycle_sql() -> str:
+    from kvartal.plans.training import TRAINING_ROWS_SQL
+
+    return f"""
+WITH training AS ({TRAINING_ROWS_SQL}),
+complete AS (
+  SELECT * FROM training WHERE rooms_count IS NOT NULL AND floor IS NOT NULL AND floors_count IS NOT NULL
+    AND total_meters IS NOT NULL AND price IS NOT NULL
+),
+hashed AS (
+  SELECT *, CAST(('0x' || substr(md5('42:' || segment || ':' || CAST(url_id AS VARCHAR)), 1, 8)) AS BIGINT) AS h
+  FROM complete
+),
+split AS (
+  SELECT * EXCLUDE (h),
+    CASE WHEN row_number() OVER (ORDER BY h, segment, url_id) <= ceil(0.2 * count(*) OVER ()) THEN 'test'
+         ELSE 'train' END AS split
+  FROM hashed
+),
+train AS (SELECT * FROM split WHERE split = 'train'),
+{_least_squares_sql("train")},
+pred AS (SELECT r.price, r.price - ({_PREDICTION}) AS e FROM split r, coef c WHERE r.split = 'test')
+SELECT (SELECT count(*) FROM train) AS train_rows, {_TEST_METRICS} FROM pred
+"""
+
+
+BATCH_LIFECYCLE_RUN_SQL = _batch_lifecycle_sql()

@@ -201,3 +201,42 @@ WITH {_VERSIONS_SQL},
 top AS (SELECT name FROM parsed WHERE version_ts IS NOT NULL ORDER BY version_ts DESC, name DESC LIMIT 1)
 SELECT name, style, version_ts, name IN (SELECT name FROM top) AS is_latest FROM parsed
 """
+
+
+def _score_sql() -> str:
+    from kvartal.plans.modelling import COMPLETE_PROCESSED_SQL, _least_squares_sql
+
+    prediction = "c.intercept + c.x0 * q.rooms_count + c.x1 * q.floor + c.x2 * q.floors_count + c.x3 * q.total_meters"
+    return f"""
+WITH {PARSED_REQUESTS_SQL},
+{COMPLETE_PROCESSED_SQL},
+{_least_squares_sql("complete")},
+scored AS (
+  SELECT q.request_id, q.reason,
+    CASE WHEN q.reason IS NULL THEN round_even(({prediction}) * 100, 0) / 100 END AS predicted_price
+  FROM checked q, coef c
+), parts AS (
+  SELECT *, CAST(round_even(predicted_price * 100, 0) AS BIGINT) AS kop FROM scored
+), split AS (
+  SELECT *, CAST(floor(kop / 100000000.0) AS BIGINT) AS m,
+    CAST(floor((((kop % 100000000) + 100000000) % 100000000) / 100000.0) AS BIGINT) AS t,
+    ((kop % 100000) + 100000) % 100000 AS rk
+  FROM parts
+)
+SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS status, reason, predicted_price,
+  CASE WHEN reason IS NULL THEN predicted_price < 0 END AS negative_price,
+  CASE WHEN reason IS NOT NULL THEN 'error' ELSE concat_ws(' ',
+    CASE WHEN m > 0 THEN m || ' млн' END,
+    CASE WHEN t > 0 THEN t || ' тыс' END,
+    CASE WHEN rk > 0 OR kop = 0 THEN
+      (rk // 100) || '.' || CASE WHEN rk % 100 = 0 THEN '0'
+                                 WHEN rk % 10 = 0 THEN CAST((rk % 100) // 10 AS VARCHAR)
+                                 ELSE lpad(CAST(rk % 100 AS VARCHAR), 2, '0') END || ' руб' END) END AS result
+FROM split
+"""
+
+
+# The scoring statement recomputes the least-squares fit, which agrees with
+# MLlib's to about ten significant digits, so the tests compare its prices
+# to the kopeck with a tolerance and its texts only where prices agree exactly.
+SCORE_PRICE_REQUESTS_SQL = _score_sql()

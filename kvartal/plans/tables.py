@@ -70,10 +70,16 @@ def refresh_listing_tables(
     keyed = _landed(spark, tables_dir)
     load_ts = load_ts or _default_load_ts(keyed)
     batch = M.prepare_batch(keyed, F.lit("0"), F.col("_stored"), F.lit(load_ts))
-    raw, processed = M.apply_steps(_store(spark, tables_dir), _processed(spark, tables_dir), batch, "0")
-    TB.commit(raw, f"{out_dir}/raw", TB.version_name(1))
-    path = TB.commit(processed, f"{out_dir}/processed", TB.version_name(1))
-    return spark.read.parquet(path)
+    _, processed = M.commit_steps(
+        _store(spark, tables_dir),
+        _processed(spark, tables_dir),
+        batch,
+        "0",
+        f"{out_dir}/stage",
+        f"{out_dir}/raw/{TB.version_name(1)}",
+        f"{out_dir}/processed/{TB.version_name(1)}",
+    )
+    return processed
 
 
 def refresh_processed_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -210,11 +216,16 @@ def replay_daily_batches(
         rows = _day_rows(spark, tables_dir, unit_days, S.DAILY_SEGMENTS)
         day_text = F.date_format("landed_day", "yyyy-MM-dd")
         batch = M.prepare_batch(rows, day_text, _daily_order(), F.to_timestamp_ntz(day_text))
-        raw, processed = M.apply_steps(
-            TB.read_latest(spark, raw_root), TB.read_latest(spark, proc_root), batch, unit[0].isoformat()
+        version = TB.version_name(u, f"through-{unit[-1].isoformat()}")
+        M.commit_steps(
+            TB.read_before(spark, raw_root, u),
+            TB.read_before(spark, proc_root, u),
+            batch,
+            unit[0].isoformat(),
+            f"{out_dir}/stage/unit-{u:06d}",
+            f"{raw_root}/{version}",
+            f"{proc_root}/{version}",
         )
-        TB.commit(raw, raw_root, TB.version_name(u, f"through-{unit[-1].isoformat()}"))
-        TB.commit(processed, proc_root, TB.version_name(u, f"through-{unit[-1].isoformat()}"))
         spark.createDataFrame([(u, unit[-1])], "unit int, last_day date").write.mode("overwrite").parquet(marker)
         log.info("replayed days up to %s", unit[-1])
     return TB.read_latest(spark, proc_root)

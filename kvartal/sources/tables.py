@@ -62,6 +62,14 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_before(spark: SparkSession, root: str, seq: int) -> DataFrame:
+    """The newest complete version numbered below ``seq`` (what a rerun of step ``seq`` starts from)."""
+    names = [v for v in committed_versions(spark, root) if int(v[len(VERSION_PREFIX) : len(VERSION_PREFIX) + 8]) < seq]
+    if not names:
+        raise FileNotFoundError(f"no committed version below {seq} at {root}")
+    return spark.read.parquet(f"{root}/{names[-1]}")
+
+
 def commit(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as version ``name`` of the table at ``root``; returns its folder."""
     path = f"{root}/{name}"

@@ -25,12 +25,9 @@ from kvartal.sources import tables as TB
 from kvartal.streaming.common import configure_streaming, stream_table
 
 
-def _version_before(spark: SparkSession, root: str, seq: int) -> DataFrame:
-    names = [v for v in TB.committed_versions(spark, root) if int(v[1:9]) < seq]
-    return spark.read.parquet(f"{root}/{names[-1]}")
-
-
-def fold_batch(spark: SparkSession, rows: DataFrame, files: DataFrame, raw_root: str, proc_root: str, seq: int) -> None:
+def fold_batch(
+    spark: SparkSession, rows: DataFrame, files: DataFrame, raw_root: str, proc_root: str, stage_root: str, seq: int
+) -> None:
     """Apply one micro-batch of landed rows to the tables and commit them as version ``seq``."""
     done = {v[:9] for v in TB.committed_versions(spark, proc_root)}
     if TB.version_name(seq) in done:
@@ -42,11 +39,15 @@ def fold_batch(spark: SparkSession, rows: DataFrame, files: DataFrame, raw_root:
     first = M.batch_first_step(batch)
     if first is None:
         return
-    raw, processed = M.apply_steps(
-        _version_before(spark, raw_root, seq), _version_before(spark, proc_root, seq), batch, first
+    M.commit_steps(
+        TB.read_before(spark, raw_root, seq),
+        TB.read_before(spark, proc_root, seq),
+        batch,
+        first,
+        f"{stage_root}/batch-{seq:08d}",
+        f"{raw_root}/{TB.version_name(seq)}",
+        f"{proc_root}/{TB.version_name(seq)}",
     )
-    TB.commit(raw, raw_root, TB.version_name(seq))
-    TB.commit(processed, proc_root, TB.version_name(seq))
 
 
 def incremental_listing_refresh(
@@ -65,7 +66,7 @@ def incremental_listing_refresh(
     files = landed_files(spark, tables_dir)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        fold_batch(rows.sparkSession, rows, files, raw_root, proc_root, batch_id + 1)
+        fold_batch(rows.sparkSession, rows, files, raw_root, proc_root, f"{out_dir}/stage", batch_id + 1)
 
     rows = stream_table(spark, tables_dir, "listing_rows", S.LANDED_ROWS_SCHEMA, max_files)
     query = (

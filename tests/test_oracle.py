@@ -36,6 +36,10 @@ CASES = [
     (modelling.regression_metrics_by_rooms, modelling.REGRESSION_METRICS_BY_ROOMS_SQL),
     (modelling.train_and_evaluate, modelling.TRAIN_AND_EVALUATE_SQL),
     (modelling.knn_price_estimate, modelling.KNN_PRICE_ESTIMATE_SQL),
+    (modelling.evaluate_saved_model, modelling.EVALUATE_SAVED_MODEL_SQL),
+    (modelling.train_price_model_from_table, modelling.TRAIN_PRICE_MODEL_FROM_TABLE_SQL),
+    (modelling.publish_price_model, modelling.PUBLISH_PRICE_MODEL_SQL),
+    (modelling.batch_lifecycle_run, modelling.BATCH_LIFECYCLE_RUN_SQL),
     (tables.refresh_processed_table, tables.REFRESH_PROCESSED_TABLE_SQL),
     (tables.create_listing_tables, tables.CREATE_LISTING_TABLES_SQL),
     (collect.collect_listing_snapshots, collect.COLLECT_LISTING_SNAPSHOTS_SQL),
@@ -49,3 +53,25 @@ CASES = [
 def test_job_matches_statement(spark, request, job, sql, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_scoring_matches_statement(spark, request, which):
+    from kvartal.plans.serving import SCORE_PRICE_REQUESTS_SQL, score_price_requests
+
+    tables_dir = request.getfixturevalue(which)
+    got = {r["request_id"]: r for r in score_price_requests(spark, tables_dir).collect()}
+    want = {r[0]: r for r in duck(tables_dir).execute(SCORE_PRICE_REQUESTS_SQL).fetchall()}
+    assert set(got) == set(want)
+    exact = 0
+    for rid, (_, status, reason, price, negative, text) in want.items():
+        g = got[rid]
+        assert (g["status"], g["reason"], g["negative_price"]) == (status, reason, negative)
+        if price is None:
+            assert g["predicted_price"] is None and g["result"] == "error"
+            continue
+        assert g["predicted_price"] == pytest.approx(price, abs=0.011)
+        if g["predicted_price"] == price:
+            exact += 1
+            assert g["result"] == text
+    assert exact > 0.9 * sum(1 for w in want.values() if w[3] is not None)
