@@ -189,19 +189,27 @@ def fit_boosted_price_model(spark: SparkSession, tables_dir: str, max_iter: int
     return _predictions(model, rows)
 
 
-def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests that pass validation, with the four parsed features."""
+def valid_requests(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """Requests that pass validation, with the four parsed features.
+
+    The parsed requests are written to ``work_dir`` first: a filter on the
+    validation result would otherwise be pushed below the parsing and repeat
+    the JSON parse for every reference to a parsed field.
+    """
     from kvartal.plans.serving import parsed_requests
 
     requests = landing.read_table(spark, tables_dir, "price_requests")
-    return parsed_requests(requests).where(F.col("reason").isNull()).select("request_id", *S.FEATURES)
+    path = f"{work_dir}/parsed_requests"
+    parsed_requests(requests).select("request_id", "reason", *S.FEATURES).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).where(F.col("reason").isNull()).select("request_id", *S.FEATURES)
 
 
 def knn_price_estimate(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Mean price of the k nearest complete processed rows of every valid request (exact)."""
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "knn_price_estimate")
-    return knn_regress(complete_processed(spark, tables_dir), valid_requests(spark, tables_dir), k=k, work_dir=out_dir)
+    queries = valid_requests(spark, tables_dir, out_dir)
+    return knn_regress(complete_processed(spark, tables_dir), queries, k=k, work_dir=f"{out_dir}/search")
 
 
 def approx_knn_price_estimate(
@@ -210,8 +218,9 @@ def approx_knn_price_estimate(
     """As ``knn_price_estimate`` but each neighbour may be up to ``slack`` times the true k-th distance."""
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "approx_knn_price_estimate")
+    queries = valid_requests(spark, tables_dir, out_dir)
     return knn_regress(
-        complete_processed(spark, tables_dir), valid_requests(spark, tables_dir), k=k, slack=slack, work_dir=out_dir
+        complete_processed(spark, tables_dir), queries, k=k, slack=slack, work_dir=f"{out_dir}/search"
     )
 
 
