@@ -1,4 +1,7 @@
-"""Column expressions: listing keys, file names, requests and price text."""
+"""Column expressions: listing keys, file names, requests and price text.
+
+The price text lives in ``kvartal.functions.price_text``.
+"""
 
 from kvartal.functions.listing import (
     file_name,
@@ -10,7 +13,6 @@ from kvartal.functions.listing import (
     snapshot_ts,
     version_label,
 )
-from kvartal.functions.price_text import price_text, round_to_kopecks
 from kvartal.functions.requests import parse_request, rejection_reason, request_outcome, request_status
 
 __all__ = [
@@ -19,11 +21,9 @@ __all__ = [
     "nan_to_null",
     "parse_request",
     "passes_training_filters",
-    "price_text",
     "rejection_reason",
     "request_outcome",
     "request_status",
-    "round_to_kopecks",
     "segment",
     "snapshot_order",
     "snapshot_ts",
