@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal import schemas as S
@@ -119,7 +119,7 @@ def _day_rows(spark: SparkSession, tables_dir: str, days: DataFrame, segments: l
     return rows.join(files.withColumnRenamed("path", "source_file"), "source_file")
 
 
-def _daily_order() -> F.Column:
+def _daily_order() -> Column:
     return F.struct("landed_day", "segment", "landed_at", "source_file", "line_no")
 
 

@@ -61,6 +61,8 @@ def test_score_stream_answers_every_request_once(spark, odd, scratch):
     again = stream_requests.score_request_stream(spark, split_dir, out_dir=out, max_files=1)
     n = pd.read_parquet(os.path.join(odd, "price_requests.parquet")).shape[0]
     assert streamed.count() == n
+    batch = serving.score_price_requests(spark, odd, out_dir=os.path.join(scratch, "b"))
+    assert rows_of(streamed.collect()) == rows_of(batch.collect())
     assert streamed.select("request_id").distinct().count() == n
     assert again.count() == n
 
