@@ -146,3 +146,39 @@ def test_daily_load_and_replay_match_day_by_day(spark, odd, scratch):
     assert sorted((norm(tuple(r)) for r in got.collect()), key=repr) == want
     again = TB.replay_daily_batches(spark, odd, days_per_unit=7, out_dir=scratch)
     assert again.count() == got.count()
+
+
+def _python_day_load(odd, day):
+    files = pd.read_parquet(os.path.join(odd, "snapshot_files.parquet"))
+    files["segment"] = files["path"].str.rsplit("/", n=1).str[-1].str.split("_").str[0]
+    files["day"] = files["landed_at"].dt.date
+    rows = pd.read_parquet(os.path.join(odd, "listing_rows.parquet"))
+    joined = rows.merge(files[["path", "landed_at", "segment", "day"]], left_on="source_file", right_on="path")
+    todays = joined[(joined["day"] == day) & joined["segment"].isin(["1", "2", "3"])]
+    raw, proc = load_tables(
+        pd.read_parquet(os.path.join(odd, "listing_store.parquet")),
+        pd.read_parquet(os.path.join(odd, "processed_listings.parquet")),
+    )
+    load_ts = dt.datetime.combine(day, dt.time())
+    for _, r in todays.sort_values(["segment", "landed_at", "source_file", "line_no"]).iterrows():
+        apply_row(raw, record(r), load_ts)
+    return raw, proc
+
+
+def test_daily_load_and_refresh_match_row_by_row(spark, odd, scratch):
+    day = TB.latest_landing_day(spark, odd)
+    raw, proc = _python_day_load(odd, day)
+    got_raw = TB.load_daily_listing_batch(spark, odd, run_date=day, out_dir=os.path.join(scratch, "load"))
+    want_raw = sorted(
+        (norm((k, v["load_date"].to_pydatetime() if hasattr(v["load_date"], "to_pydatetime") else v["load_date"],
+               *[v[c] for c in S.LISTING_COLUMNS])) for k, v in raw.items()),
+        key=repr,
+    )
+    assert sorted((norm(tuple(r)) for r in got_raw.collect()), key=repr) == want_raw
+    assert len(os.listdir(os.path.join(scratch, "load", "raw"))) == 4
+
+    refresh(raw, proc)
+    got = TB.daily_refresh_and_retrain(spark, odd, run_date=day, out_dir=os.path.join(scratch, "daily"))
+    want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
+    assert sorted((norm(tuple(r)) for r in got.collect()), key=repr) == want
+    assert os.listdir(os.path.join(scratch, "daily", "models"))[0].startswith("model_")
