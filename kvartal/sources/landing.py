@@ -143,6 +143,8 @@ def write_snapshots(df: DataFrame, out: str) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
 
@@ -156,6 +158,8 @@ def read_snapshots(spark: SparkSession, out: str) -> DataFrame:
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
     return df.select("file_name", *[_typed(F.col(n), t).alias(n) for n, t in S.LISTING_FIELDS])
