@@ -192,3 +192,43 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
 def conform_landed(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """The bookkeeping columns asked for, then the 18 fields typed, NaN as NULL."""
     return conform_schema(df, S.LISTING_FIELDS, keep=[k for k in keep if k in df.columns])
+
+
+def ingest_listings(
+    spark: SparkSession,
+    path: str,
+    location: str,
+    deal_type: str,
+    segments: list[str],
+    fmt: str = "json",
+) -> DataFrame:
+    """Landed collector records (JSON lines or Parquet) scoped to a city, deal type and room counts.
+
+    Records carry ``source_file``, ``line_no`` and the 18 fields; they are
+    read with the fixed schema, so a drifting record cannot change types.
+    """
+    from kvartal.functions import listing as L
+
+    reader = spark.read.schema(S.LANDED_ROWS_SCHEMA)
+    records = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
+    return records.where(
+        (F.col("location") == F.lit(location))
+        & (F.col("deal_type") == F.lit(deal_type))
+        & L.segment("source_file").isin(segments)
+    )
+
+
+def scan_table(spark: SparkSession, source: str | dict, columns: list[str]) -> DataFrame:
+    """Selected columns of a table given as a path (Parquet), a catalog table name or JDBC options.
+
+    JDBC options are passed to ``spark.read.format('jdbc')``; with
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
+    the read is split across tasks.
+    """
+    if isinstance(source, dict):
+        df = spark.read.format("jdbc").options(**source).load()
+    elif "/" in source or ":" in source:
+        df = spark.read.parquet(source)
+    else:
+        df = spark.table(source)
+    return df.select(*columns)

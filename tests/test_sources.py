@@ -60,3 +60,20 @@ def test_collected_snapshots_read_back_unchanged(spark, odd, scratch):
     assert rows_of(back.collect()) == rows_of(expected.collect())
     assert out.agg(F.sum("rows")).first()[0] == expected.count()
     assert all(name.endswith(".csv") for (name,) in out.select("file_name").collect())
+
+
+def test_ingest_listings_scopes_records(spark, odd, scratch):
+    rows = landing.read_table(spark, odd, "listing_rows")
+    rows.write.mode("overwrite").json(f"{scratch}/records")
+    got = landing.ingest_listings(spark, f"{scratch}/records", "Велиград", "sale", ["1", "2"])
+    want = rows.where(
+        (F.col("location") == "Велиград") & (F.col("deal_type") == "sale")
+        & F.substring_index(F.substring_index("source_file", "/", -1), "_", 1).isin(["1", "2"])
+    )
+    assert got.count() == want.count() > 0
+
+
+def test_scan_table_selects_columns(spark, odd):
+    df = landing.scan_table(spark, f"{odd}/processed_listings.parquet", ["url_id", "price"])
+    assert df.columns == ["url_id", "price"]
+    assert df.count() == spark.read.parquet(f"{odd}/processed_listings.parquet").count()
