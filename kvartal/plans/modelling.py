@@ -267,17 +267,25 @@ def compare_price_models(
     return board.withColumn("rank", F.row_number().over(best_first).cast("int"))
 
 
-def publish_price_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit on all complete rows, save under ``best_model_<minute>``, register, reload and score every row."""
+def publish_price_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, models_uri: str | None = None
+) -> DataFrame:
+    """Fit on all complete rows, save under ``best_model_<minute>``, register, reload and score every row.
+
+    ``models_uri`` is where models are saved (a local path, HDFS or an object
+    store); by default the job's run folder.
+    """
     from kvartal.plans.serving import publish_linear_model
 
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "publish_price_model")
-    _, name, registry_path = publish_linear_model(spark, tables_dir, out_dir)
-    newest = RG.latest_version(spark.read.parquet(registry_path)).first()
+    _, name, registry_path = publish_linear_model(spark, tables_dir, out_dir, models_uri=models_uri)
+    registry = spark.read.parquet(registry_path)
+    newest = RG.latest_version(registry).first()
     if newest["name"] != name:
         log.warning("the registry's newest version %s is not the one just saved (%s)", newest["name"], name)
-    reloaded = MD.load_model(f"{out_dir}/models/{name}")
+    uri = registry.where(F.col("name") == name).first()["uri"]
+    reloaded = MD.load_model(uri)
     processed = landing.read_table(spark, tables_dir, "processed_listings")
     return MD.predict(reloaded, processed).select(S.KEY, "predicted_price")
 

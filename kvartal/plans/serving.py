@@ -91,18 +91,24 @@ def registered_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def publish_linear_model(
-    spark: SparkSession, tables_dir: str, out_dir: str, saved_at: _dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    saved_at: _dt.datetime | None = None,
+    models_uri: str | None = None,
 ) -> tuple[PipelineModel, str, str]:
     """Fit the linear model on complete processed rows, save it under a versioned name and register it.
 
-    The registry is a copy of the given ``model_registry`` kept below
-    ``out_dir``. Returns the fitted model, its name and the registry path.
+    The model goes below ``models_uri`` (any Hadoop URI; default
+    ``out_dir/models``). The registry is a copy of the given
+    ``model_registry`` kept below ``out_dir``. Returns the fitted model, its
+    name and the registry path.
     """
     processed = landing.read_table(spark, tables_dir, "processed_listings")
     model = MD.fit_linear(C.complete_training_rows(processed))
     saved_at = saved_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     name = RG.model_name(saved_at, "minute")
-    uri = MD.save_model(model, f"{out_dir}/models/{name}")
+    uri = MD.save_model(model, f"{(models_uri or out_dir + '/models').rstrip('/')}/{name}")
     registry_path = f"{out_dir}/registry"
     landing.read_table(spark, tables_dir, "model_registry").write.mode("overwrite").parquet(registry_path)
     RG.register(spark, registry_path, name, uri)
