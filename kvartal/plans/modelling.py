@@ -36,7 +36,8 @@ def complete_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_rows(df: DataFrame, keys=(S.KEY,)) -> DataFrame:
-    return _split(df.cache(), keys=list(keys)).cache()
+    """Cache the rows (the split reads them twice) and add the split column."""
+    return _split(df.cache(), keys=list(keys))
 
 
 def _now() -> _dt.datetime:
@@ -122,7 +123,7 @@ def train_from_table(
         log.info("%d rows left out for a missing feature", left_out)
     if status == "empty":
         return None
-    split_rows = _split(rows, keys=[S.KEY]).cache()
+    split_rows = _split(rows, keys=[S.KEY])
     model = MD.fit_linear(split_rows.where(F.col("split") == "train"))
     MD.save_model(model, f"{models_dir}/{RG.model_name(_now(), style)}")
     per_part = MT.regression_metrics(MD.predict(model, split_rows), by=["split"]).select(
@@ -159,7 +160,7 @@ def batch_lifecycle_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "batch_lifecycle_run")
     table = build_training_set(spark, tables_dir, out_dir=f"{out_dir}/training_set")
-    rows = _split(C.complete_training_rows(table).cache(), keys=["segment", S.KEY]).cache()
+    rows = _split(C.complete_training_rows(table).cache(), keys=["segment", S.KEY])
     model = MD.fit_linear(rows.where(F.col("split") == "train"))
     MD.save_model(model, f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
     test = MT.regression_metrics(MD.predict(model, rows.where(F.col("split") == "test")))
