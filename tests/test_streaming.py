@@ -2,6 +2,7 @@ import os
 import shutil
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from brute import apply_row, load_tables, record, refresh
@@ -82,3 +83,39 @@ def test_incremental_refresh_equals_file_by_file(spark, odd, scratch):
         refresh(raw, proc)
     want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
     assert rows_of(got.collect()) == want
+
+
+def test_incremental_refresh_across_micro_batches_and_restart(spark, odd, scratch):
+    files = pd.read_parquet(os.path.join(odd, "snapshot_files.parquet")).sort_values(["landed_at", "path"])
+    order = {p: i for i, p in enumerate(files["path"])}
+    table = pq.read_table(os.path.join(odd, "listing_rows.parquet"))
+    rows = table.to_pandas()
+    rank = rows["source_file"].map(order)
+    dst = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(dst, "listing_rows.parquet"))
+    for name in ["snapshot_files", "listing_store", "processed_listings", "price_requests", "model_registry"]:
+        shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+    # Three arrivals, each a run of whole files in landing order.
+    cuts = [len(order) // 3, 2 * len(order) // 3]
+    groups = [rank < cuts[0], (rank >= cuts[0]) & (rank < cuts[1]), rank >= cuts[1]]
+    for i, mask in enumerate(groups):
+        path = os.path.join(dst, "listing_rows.parquet", f"part-{i:03d}.parquet")
+        pq.write_table(table.filter(pa.array(mask.to_numpy())), path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    out = os.path.join(scratch, "inc")
+    got = stream_refresh.incremental_listing_refresh(spark, dst, out_dir=out, max_files=1)
+    again = stream_refresh.incremental_listing_refresh(spark, dst, out_dir=out, max_files=1)
+
+    raw, proc = load_tables(
+        pd.read_parquet(os.path.join(odd, "listing_store.parquet")),
+        pd.read_parquet(os.path.join(odd, "processed_listings.parquet")),
+    )
+    by_file = {p: g.sort_values("line_no") for p, g in rows.groupby("source_file")}
+    for _, f in files.iterrows():
+        for _, r in by_file.get(f["path"], pd.DataFrame()).iterrows():
+            apply_row(raw, record(r), f["landed_at"].to_pydatetime())
+        refresh(raw, proc)
+    want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
+    assert rows_of(got.collect()) == want
+    assert rows_of(again.collect()) == want
+    assert len([v for v in os.listdir(os.path.join(out, "processed")) if v.startswith("v")]) == 4
