@@ -101,3 +101,13 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(price), LessThanOrEqual(price,55000000)]" in plan
     assert "ReadSchema: struct<url_id:bigint,price:bigint>" in plan
+
+
+def test_dedup_limits_before_the_exchange_and_prunes_columns(spark, sf001):
+    configure(spark)
+    df = training.dedup_listings_per_segment(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "ReadSchema: struct<source_file:string,line_no:int,url:string>" in scan
