@@ -192,14 +192,12 @@ def commit_steps(
     ``raw_target`` before the processed table is computed from them and
     written to ``processed_target``; both tables are returned as read back.
     """
+    from kvartal.sources.tables import write_once
+
     spark = batch.sparkSession
-    _collapse(batch, key).write.mode("overwrite").parquet(f"{stage_dir}/collapsed")
-    collapsed = spark.read.parquet(f"{stage_dir}/collapsed")
-    _merge_raw(conform_raw(raw), collapsed, key).write.mode("overwrite").parquet(raw_target)
-    new_raw = spark.read.parquet(raw_target)
-    refresh_after_steps(raw, new_raw, processed, batch, collapsed, first_step, key).write.mode("overwrite").parquet(
-        processed_target
-    )
+    collapsed = spark.read.parquet(write_once(_collapse(batch, key), f"{stage_dir}/collapsed"))
+    new_raw = spark.read.parquet(write_once(_merge_raw(conform_raw(raw), collapsed, key), raw_target))
+    write_once(refresh_after_steps(raw, new_raw, processed, batch, collapsed, first_step, key), processed_target)
     return new_raw, spark.read.parquet(processed_target)
 
 

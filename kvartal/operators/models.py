@@ -126,8 +126,11 @@ def linear_terms(spark: SparkSession, model: PipelineModel, features: Sequence[s
 
 
 def save_model(model: PipelineModel, uri: str) -> str:
-    """Save to any Hadoop URI (local path, HDFS, object store); returns the URI."""
-    model.write().overwrite().save(uri)
+    """Save to any Hadoop URI (local path, HDFS, object store); returns the URI.
+
+    An existing model at ``uri`` is never replaced: saving there fails.
+    """
+    model.write().save(uri)
     return uri
 
 

@@ -82,7 +82,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None
     MD.save_model(model, f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
     scored = _predictions(model, rows)
     path = f"{out_dir}/predictions"
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.mode("errorifexists").parquet(path)
     scored = spark.read.parquet(path)
     test = MT.regression_metrics(scored.where(F.col("split") == "test")).first()
     if test is not None:
@@ -201,7 +201,7 @@ def valid_requests(spark: SparkSession, tables_dir: str, work_dir: str) -> DataF
 
     requests = landing.read_table(spark, tables_dir, "price_requests")
     path = f"{work_dir}/parsed_requests"
-    parsed_requests(requests).select("request_id", "reason", *S.FEATURES).write.mode("overwrite").parquet(path)
+    parsed_requests(requests).select("request_id", "reason", *S.FEATURES).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).where(F.col("reason").isNull()).select("request_id", *S.FEATURES)
 
 

@@ -110,7 +110,7 @@ def publish_linear_model(
     name = RG.model_name(saved_at, "minute")
     uri = MD.save_model(model, f"{(models_uri or out_dir + '/models').rstrip('/')}/{name}")
     registry_path = f"{out_dir}/registry"
-    landing.read_table(spark, tables_dir, "model_registry").write.mode("overwrite").parquet(registry_path)
+    landing.read_table(spark, tables_dir, "model_registry").write.mode("errorifexists").parquet(registry_path)
     RG.register(spark, registry_path, name, uri)
     return model, name, registry_path
 

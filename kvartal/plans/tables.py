@@ -226,7 +226,7 @@ def replay_daily_batches(
             f"{raw_root}/{version}",
             f"{proc_root}/{version}",
         )
-        spark.createDataFrame([(u, unit[-1])], "unit int, last_day date").write.mode("overwrite").parquet(marker)
+        TB.write_once(spark.createDataFrame([(u, unit[-1])], "unit int, last_day date"), marker)
         log.info("replayed days up to %s", unit[-1])
     return TB.read_latest(spark, proc_root)
 

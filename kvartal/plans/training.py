@@ -160,7 +160,7 @@ def build_exploration_set(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or sess.run_folder(spark, "build_exploration_set")
     rows = exploration_rows(landing.read_table(spark, tables_dir, "listing_rows"))
     path = f"{out_dir}/exploration"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -138,7 +138,7 @@ def write_snapshots(df: DataFrame, out: str) -> None:
     (
         df.select("file_name", *S.LISTING_COLUMNS)
         .repartition("file_name")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file_name")
         .option("header", True)
         .option("encoding", "UTF-8")
@@ -166,8 +166,8 @@ def read_snapshots(spark: SparkSession, out: str) -> DataFrame:
 
 
 def write_segment_extracts(df: DataFrame, out: str) -> None:
-    """Save each segment's rows below ``segment=<value>``, replacing only the segments written."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(out)
+    """Save each segment's rows below ``segment=<value>`` in a new folder."""
+    df.write.mode("errorifexists").partitionBy("segment").parquet(out)
 
 
 def read_segment_extracts(spark: SparkSession, out: str, segments: list[str], schema: T.StructType) -> DataFrame:
@@ -180,8 +180,12 @@ def read_segment_extracts(spark: SparkSession, out: str, segments: list[str], sc
 
 
 def write_training_table(df: DataFrame, path: str) -> None:
-    """Overwrite the training table; its key columns take the place of a row index."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the training table to a new folder; its key columns take the place of a row index.
+
+    Each build writes its own folder, so a reader of the previous table is
+    never disturbed; the newest build replaces the previous one for readers.
+    """
+    df.write.mode("errorifexists").parquet(path)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:

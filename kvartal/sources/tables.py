@@ -70,13 +70,24 @@ def read_before(spark: SparkSession, root: str, seq: int) -> DataFrame:
     return spark.read.parquet(f"{root}/{names[-1]}")
 
 
-def commit(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as version ``name`` of the table at ``root``; returns its folder."""
-    path = f"{root}/{name}"
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` to ``path`` unless a complete write is already there; returns ``path``.
+
+    A folder without Spark's ``_SUCCESS`` marker is what a failed attempt of
+    the same step left behind, and it is replaced; a complete one is kept, so
+    a retried step neither rewrites nor duplicates its output.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return path
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def commit(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as version ``name`` of the table at ``root`` (once); returns its folder."""
+    return write_once(df, f"{root}/{name}")
+
+
 def next_version(spark: SparkSession, root: str, label: str = "") -> str:
     """Name for the version after the newest one."""
     versions = committed_versions(spark, root)

@@ -77,5 +77,5 @@ def incremental_listing_refresh(
     )
     query.awaitTermination()
     processed = TB.read_latest(spark, proc_root)
-    train_from_table(spark, processed, f"{out_dir}/models", style="minute")
+    train_from_table(spark, processed, f"{out_dir}/models", style="second")
     return processed

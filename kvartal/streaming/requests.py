@@ -11,6 +11,7 @@ from kvartal.functions import requests as R
 from kvartal.operators import models as MD
 from kvartal.plans.serving import parsed_requests, publish_linear_model, score
 from kvartal.sources import registry as RG
+from kvartal.sources import tables as TB
 from kvartal.streaming.common import configure_streaming, stream_table
 
 REQUEST_SCHEMA = T.StructType(
@@ -34,7 +35,8 @@ def score_request_stream(
     """
     configure_streaming(spark)
     out_dir = out_dir or sess.run_folder(spark, "score_request_stream")
-    publish_linear_model(spark, tables_dir, out_dir)
+    if not TB.exists(spark, f"{out_dir}/registry/_SUCCESS"):
+        publish_linear_model(spark, tables_dir, out_dir)
     chosen = RG.latest_version(spark.read.parquet(f"{out_dir}/registry")).first()
     model = MD.load_model(chosen["uri"])
     requests = stream_table(spark, tables_dir, "price_requests", REQUEST_SCHEMA, max_files)
@@ -88,7 +90,7 @@ def stream_request_outcome_counts(
     updates_root = f"{out_dir}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
+        TB.write_once(batch, f"{updates_root}/batch={batch_id}")
 
     requests = stream_table(spark, tables_dir, "price_requests", REQUEST_SCHEMA, max_files)
     query = (
