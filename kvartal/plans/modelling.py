@@ -492,3 +492,20 @@ SELECT (SELECT count(*) FROM train) AS train_rows, {_TEST_METRICS} FROM pred
 
 
 BATCH_LIFECYCLE_RUN_SQL = _batch_lifecycle_sql()
+
+
+def _knn_bounds_sql(k: int = 5, slack: float = 1.1) -> str:
+    """Per valid request: lowest and highest price among training rows an approximate answer may use."""
+    exact = _knn_sql(k)
+    head, _, _ = exact.rpartition("SELECT request_id, avg(price)")
+    return f"""{head.rstrip()},
+kth AS (SELECT request_id, max(d2) AS d5 FROM ranked WHERE rn <= {k} GROUP BY request_id)
+SELECT d.request_id, min(d.price) AS low, max(d.price) AS high
+FROM d JOIN kth USING (request_id)
+WHERE d.d2 <= ({slack} * sqrt(kth.d5) + 1e-9) ** 2
+GROUP BY d.request_id
+"""
+
+
+# For the approximate estimate: the mean of any 5 allowed neighbours lies in [low, high].
+APPROX_KNN_BOUNDS_SQL = _knn_bounds_sql()

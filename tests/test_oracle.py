@@ -75,3 +75,13 @@ def test_scoring_matches_statement(spark, request, which):
             exact += 1
             assert g["result"] == text
     assert exact > 0.9 * sum(1 for w in want.values() if w[3] is not None)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_knn_within_allowed_neighbours(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = {r[0]: r[1] for r in modelling.approx_knn_price_estimate(spark, tables_dir).collect()}
+    bounds = {r[0]: (r[1], r[2]) for r in duck(tables_dir).execute(modelling.APPROX_KNN_BOUNDS_SQL).fetchall()}
+    assert set(got) == set(bounds)
+    for rid, (low, high) in bounds.items():
+        assert low - 1e-6 <= got[rid] <= high + 1e-6
