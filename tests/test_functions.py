@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +182,29 @@ def test_registry_latest(spark):
     assert flags["Best_Model_2026-01-01_00-00"] == (None, False)
     with pytest.raises(LookupError):
         RG.latest_version(reg.where("name = 'tmp'"))
+
+
+def _python_price_text(x: float) -> str:
+    p = float(__import__("numpy").rint(x * 100) / 100)
+    m = math.floor(p / 1e6)
+    t = math.floor((p % 1e6) / 1000)
+    r = round(p % 1000, 2)
+    parts = []
+    if m > 0:
+        parts.append(f"{m} млн")
+    if t > 0:
+        parts.append(f"{t} тыс")
+    if r > 0 or p == 0:
+        parts.append(f"{r!r} руб")
+    return " ".join(parts)
+
+
+def test_price_text_matches_float_rule(spark):
+    rnd = random.Random(11)
+    amounts = [rnd.uniform(-3e7, 6e7) for _ in range(2000)]
+    amounts += [round(rnd.uniform(-1e6, 1e6), 2) for _ in range(2000)]
+    amounts += [0.0, 0.004, 0.005, 0.015, 999.995, 1000.0, 999999.995, -0.004, 5_000_500.0, -1500.5]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double")
+    got = [r[0] for r in df.select(price_text(round_to_kopecks("a"))).collect()]
+    want = [_python_price_text(a) for a in amounts]
+    assert got == want
