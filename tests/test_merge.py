@@ -182,3 +182,28 @@ def test_daily_load_and_refresh_match_row_by_row(spark, odd, scratch):
     want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
     assert sorted((norm(tuple(r)) for r in got.collect()), key=repr) == want
     assert os.listdir(os.path.join(scratch, "daily", "models"))[0].startswith("model_")
+
+
+def test_replay_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
+    whole = TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=os.path.join(scratch, "whole"))
+    calls = {"n": 0}
+    original = M.commit_steps
+
+    def stop_on_third_unit(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped")  # made-up interruption for the test
+        return original(*args, **kwargs)
+
+    out = os.path.join(scratch, "resumed")
+    monkeypatch.setattr(M, "commit_steps", stop_on_third_unit)
+    try:
+        TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=out)
+        raise AssertionError("the replay should have stopped")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(M, "commit_steps", original)
+    done = sorted(os.listdir(os.path.join(out, "progress")))
+    assert done == ["unit-000001", "unit-000002"]
+    resumed = TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=out)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
