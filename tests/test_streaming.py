@@ -50,9 +50,12 @@ def test_ingest_is_independent_of_batches_and_restarts(spark, odd, scratch):
 
 def test_outcome_counts_stream_equals_batch(spark, odd, scratch):
     split_dir = _tables_copy(odd, os.path.join(scratch, "split"), {"price_requests": 3})
-    streamed = stream_requests.stream_request_outcome_counts(spark, split_dir, out_dir=os.path.join(scratch, "o"), max_files=1)
+    out = os.path.join(scratch, "o")
+    streamed = stream_requests.stream_request_outcome_counts(spark, split_dir, out_dir=out, max_files=1)
     batch = serving.request_outcome_counts(spark, odd)
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
+    restarted = stream_requests.stream_request_outcome_counts(spark, split_dir, out_dir=out, max_files=1)
+    assert rows_of(restarted.collect()) == rows_of(batch.collect())
 
 
 def test_score_stream_answers_every_request_once(spark, odd, scratch):
