@@ -34,14 +34,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder from ``spark.checkpoint.dir``.
+    """The cluster-wide folder from ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
     Jobs write tables, models and streaming checkpoints below it, so every
     executor sees them and they survive a lost executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
