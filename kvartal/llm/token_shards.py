@@ -185,25 +185,25 @@ def read_documents(catalogue: DataFrame, folder: str, key: str = "doc_id") -> Da
     ``ids`` as unsigned 32-bit little-endian bytes, one row per document.
     """
 
+    totals = catalogue.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    before = totals.selectExpr("shard", "sum(n) over (order by shard) - n as before")  # a row for each shard
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, shard = -1, None
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                keys, owners = np.array(part.column(0), np.int64), np.array(part.column(1), np.int64)
+                keys, owners, before = (np.array(c, np.int64) for c in batch.slice(at, 512).columns)
                 out = []
                 for own in np.unique(owners).tolist():
                     if own != number:
                         number, shard = own, Shard(f"{folder}/shard-{own:06d}.ids")
-                    mine = keys[owners == own]
-                    out += [(int(mine[i]), own, start, ids.astype("<u4").tobytes()) for i, start, ids in shard.read(mine)]
-                columns = zip(*out, strict=True) if out else [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)], ["key", "shard", "start", "ids"])
+                    mine = np.flatnonzero(owners == own)
+                    out += [(int(keys[mine[i]]), int(before[mine[i]]) + start, ids.astype("<u4").tobytes()) for i, start, ids in shard.read(keys[mine])]
+                columns = zip(*out, strict=True) if out else [[]] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.binary()], strict=True)], ["key", "start", "ids"])
 
-    found = catalogue.select("key", "shard").mapInArrow(read, "key bigint, shard bigint, start bigint, ids binary")
-    totals = catalogue.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    before = totals.selectExpr("shard", "sum(n) over (order by shard) - n as before")  # a row for each shard
-    return found.join(before, "shard").select(F.col("key").alias(key), (F.col("start") + F.col("before")).alias("start"), "ids")
+    rows = catalogue.select("key", "shard").join(before, "shard").select("key", "shard", "before")
+    return rows.mapInArrow(read, "key bigint, start bigint, ids binary").withColumnRenamed("key", key)
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
