@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,38 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     else:
         raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def spanning_labels(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row (ids ``a``) and column (ids ``b``) reaches within the matrix."""
+    a, b = a.copy(), b.copy()
+    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    some = linked[np.ix_(rows, columns)]
+    most = np.iinfo(np.int64).max
+    while len(rows):
+        low_a = np.minimum(a[rows], np.where(some, b[columns], most).min(1))
+        low_b = np.minimum(b[columns], np.where(some, low_a[:, None], most).min(0))
+        if (low_a == a[rows]).all() and (low_b == b[columns]).all():
+            break
+        a[rows], b[columns] = low_a, low_b
+    return a, b
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    x = np.array(column.to_pylist(), float)
+    x /= np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def block_of(key: str, blocks: str) -> F.Column:
+    """The block, of as many as the column ``blocks`` says, in which a row's key lies."""
+    return F.pmod(F.xxhash64(key), F.col(blocks))
+
+
+def every_block(blocks: str) -> F.Column:
+    """A row for each block."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))

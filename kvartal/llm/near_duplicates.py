@@ -9,9 +9,10 @@ agree on a coordinate with the probability of their weighted Jaccard
 similarity.
 
 Bands of coordinates bring candidates together. Within a band, all documents
-are compared with the first one, not with each other; only where that leaves a
-band in several groups are documents of different groups compared. Exact
-similarity decides each comparison.
+are compared with the first one, not with each other. Only where that leaves a band in
+several groups are all its documents compared, block by block inside a task,
+which returns a label for each document and no pairs. Exact similarity decides
+each comparison.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm.components import connected_components
+from kvartal.llm.components import block_of, connected_components, every_block, spanning_labels
 from kvartal.llm.words import Block, blocks, hash_words, mix, shingles, weighted_elements
 from kvartal.session import run_folder
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5  # a pair at 0.8 shares a band with probability 1 - 4e-4
+BLOCK = 1_024
+COLUMNS = 4_096
 
 _U = np.uint64
 STEP = 0x9E3779B97F4A7C15
@@ -126,6 +129,64 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, least: float = SIMILARITY)
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
 
+def text_sets(docs: DataFrame) -> DataFrame:
+    """(a, elements): each document's weighted shingles as 32-bit hashes."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                n = len(block.offsets) - 1
+                element, text = text_elements(block)
+                bounds = np.searchsorted(text, np.arange(n + 1)).tolist()
+                short = element.astype("<u4")
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, n), pa.array([short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["a", "elements"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("a"), F.col("text").cast("string").alias("text")).mapInArrow(describe, "a bigint, elements binary")
+
+
+def similar_matrix(a: list[bytes], b: list[bytes], least: float) -> np.ndarray:
+    """Which sets of ``a`` and ``b``, given as 32-bit elements, have at least the given Jaccard similarity."""
+    sizes = [np.array([len(s) // 4 for s in side]) for side in (a, b)]
+    values = [np.frombuffer(b"".join(side), "<u4") for side in (a, b)]
+    both = np.intersect1d(*values)
+    common = np.zeros((len(a), len(b)), np.float32)
+    cells = []
+    for size, value in zip(sizes, values, strict=True):
+        row, column = np.repeat(np.arange(len(size)), size), np.searchsorted(both, value)
+        hit = both[np.minimum(column, max(len(both) - 1, 0))] == value if len(both) else np.zeros(len(value), bool)
+        order = np.argsort(column[hit], kind="stable")
+        cells.append((row[hit][order], column[hit][order]))
+    for at in range(0, len(both), COLUMNS):
+        part = []
+        for size, (row, column) in zip(sizes, cells, strict=True):
+            low, high = np.searchsorted(column, (at, at + COLUMNS))
+            part.append(np.zeros((len(size), min(COLUMNS, len(both) - at)), np.float32))
+            part[-1][row[low:high], column[low:high] - at] = 1
+        common += part[0] @ part[1].T
+    return (common > 0) & (common >= least * (sizes[0][:, None] + sizes[1] - common) - 1e-3)
+
+
+def link_within(banded: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """(a, b): links that connect all similar documents which share a band (columns band, a), at most one per document and pair of blocks."""
+    sizes = banded.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
+    placed = banded.join(sizes, "band").select("band", "a", "n", block_of("a", "n").alias("own"), every_block("n").alias("other"))
+    sets = text_sets(docs.join(banded.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    rows = placed.where("own <= other").select("band", F.col("own").alias("i"), F.col("other").alias("j"), "a", F.lit(0).alias("side"))
+    rows = rows.unionByName(placed.where("own > other").select("band", F.col("other").alias("i"), F.col("own").alias("j"), "a", F.lit(1).alias("side")))
+
+    def link(group: pa.Table) -> pa.Table:
+        ids, side, sets = np.array(group["a"], np.int64), np.array(group["side"]), group["elements"].to_pylist()
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == (0 if group["i"][0] == group["j"][0] else 1))
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        linked = similar_matrix([sets[i] for i in left], [sets[i] for i in right], least)
+        low, low_right = spanning_labels(linked, ids[left], ids[right])
+        own, label = np.r_[ids[left], ids[right]], np.r_[low, low_right]
+        return pa.table({"a": own[own != label], "b": label[own != label]})
+
+    return rows.join(sets, "a").groupBy("band", "i", "j").applyInArrow(link, "a bigint, b bigint").distinct()
+
+
 def duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id): every document with the smallest doc_id that a chain of near-duplicates leads to.
 
@@ -151,11 +212,9 @@ def duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     groups = connected_components(links, f"{folder}/groups")
 
     grouped = crowded.join(groups.withColumnRenamed("node", "a"), "a", "left").select("band", "a", F.coalesce("component", "a").alias("group"))
-    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    apart = grouped.join(split, "band")
-    other = apart.select("band", F.col("a").alias("b"), F.col("group").alias("other"))
-    untried = apart.join(other, "band").where("a > b and group != other").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = kept(similar_pairs(kept(untried, "untried"), docs, least), "more_links")
+    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select("band")
+    apart = kept(grouped.join(split, "band").select("band", "a"), "apart")
+    more = kept(link_within(apart, docs, least), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), f"{folder}/all_groups")
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm.components import connected_components
+from kvartal.llm.components import block_of, connected_components, every_block, spanning_labels
 from kvartal.session import run_folder
 
 COSINE = 0.9
@@ -109,43 +109,6 @@ def link_block(queries: np.ndarray, members: np.ndarray, codes: np.ndarray, erro
     return linked
 
 
-def spanning_labels(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each row (ids ``a``) and column (ids ``b``) reaches within the matrix."""
-    a, b = a.copy(), b.copy()
-    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-    some = linked[np.ix_(rows, columns)]
-    most = np.iinfo(np.int64).max
-    while len(rows):
-        low_a = np.minimum(a[rows], np.where(some, b[columns], most).min(1))
-        low_b = np.minimum(b[columns], np.where(some, low_a[:, None], most).min(0))
-        if (low_a == a[rows]).all() and (low_b == b[columns]).all():
-            break
-        a[rows], b[columns] = low_a, low_b
-    return a, b
-
-
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
-
-
-def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    x = np.array(column.to_pylist(), float)
-    x /= np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-
-
-def _one_of(blocks: str) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-
-def _each_of(blocks: str) -> F.Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
-
-
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors with a cosine of at least ``COSINE``.
 
@@ -184,9 +147,11 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, list bigint, vector binary, codes binary, error double, probes array<bigint>").write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
     queries = spark.read.parquet(f"{folder}/index").select("id", "vector", F.explode("probes").alias("list"))
-    sizes = F.broadcast(_blocks(indexed, "m").join(_blocks(indexed.select(F.explode("probes").alias("list")), "q"), "list"))  # a row for each list
-    left = queries.join(sizes, "list").select("list", _one_of("q").alias("i"), _each_of("m").alias("j"), "id", "vector")
-    right = indexed.join(sizes, "list").select("list", _each_of("q").alias("i"), _one_of("m").alias("j"), "id", "copies", "vector", "codes", "error")
+    count = F.ceil(F.count("*") / BLOCK)
+    searched = indexed.select(F.explode("probes").alias("list")).groupBy("list").agg(count.alias("q"))
+    sizes = F.broadcast(indexed.groupBy("list").agg(count.alias("m")).join(searched, "list"))  # a row for each list
+    left = queries.join(sizes, "list").select("list", block_of("id", "q").alias("i"), every_block("m").alias("j"), "id", "vector")
+    right = indexed.join(sizes, "list").select("list", every_block("q").alias("i"), block_of("id", "m").alias("j"), "id", "copies", "vector", "codes", "error")
     out = ["id", "n", "label"]
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
