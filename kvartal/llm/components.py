@@ -58,16 +58,6 @@ def spanning_labels(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[n
     return a, b
 
 
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
-
-
-def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    x = np.array(column.to_pylist(), float)
-    x /= np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-
 def block_of(key: str, blocks: str) -> F.Column:
     """The block, of as many as the column ``blocks`` says, in which a row's key lies."""
     return F.pmod(F.xxhash64(key), F.col(blocks))
