@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kvartal import schemas as S
 
@@ -41,13 +42,22 @@ def decimal_value(text: Column) -> Column:
     return F.when(finite, value)
 
 
+def _parsed_body(body: Column | str) -> Column:
+    """The fields of a body that is one JSON object and nothing else, NULL for any other.
+
+    Parsed as the only element of a list, since the parser ignores what follows an object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), T.ArrayType(T.StructType.fromDDL(S.REQUEST_BODY_SCHEMA)), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
 def parse_request(body: Column | str) -> Column:
     """Struct of the four model features (doubles) parsed from a JSON body.
 
     A field that is missing, null, empty, not a decimal or not finite is
     NULL; a body that is not a JSON object gives four NULLs.
     """
-    parsed = F.from_json(_col(body), S.REQUEST_BODY_SCHEMA)
+    parsed = _parsed_body(body)
     return F.struct(
         *[decimal_value(parsed[field]).alias(feature) for field, feature in REQUEST_FIELDS.items()]
     )
@@ -59,7 +69,7 @@ def with_request_features(df: DataFrame, body: str = "body") -> DataFrame:
     Same rules as ``parse_request``, staged over several projections so the
     JSON is parsed once per row and each field is trimmed once.
     """
-    out = df.withColumn("_req", F.from_json(F.col(body), S.REQUEST_BODY_SCHEMA))
+    out = df.withColumn("_req", _parsed_body(body))
     for field, feature in REQUEST_FIELDS.items():
         out = out.withColumn(f"_txt_{feature}", F.regexp_replace(F.col("_req")[field], r"^\s+|\s+\z", ""))
     for feature in REQUEST_FIELDS.values():

@@ -53,7 +53,8 @@ def upsert_raw_listings(
     keyed = _landed(spark, tables_dir)
     load_ts = load_ts or _default_load_ts(keyed)
     batch = M.prepare_batch(keyed, F.lit("0"), F.col("_stored"), F.lit(load_ts))
-    path = TB.commit(M.upsert_raw(_store(spark, tables_dir), batch), f"{out_dir}/raw", TB.version_name(1))
+    root = f"{out_dir}/raw"
+    path = TB.commit(M.upsert_raw(TB.latest_or(spark, root, _store(spark, tables_dir)), batch), root, TB.next_version(spark, root))
     return spark.read.parquet(path)
 
 
@@ -70,14 +71,16 @@ def refresh_listing_tables(
     keyed = _landed(spark, tables_dir)
     load_ts = load_ts or _default_load_ts(keyed)
     batch = M.prepare_batch(keyed, F.lit("0"), F.col("_stored"), F.lit(load_ts))
+    raw_root, proc_root = f"{out_dir}/raw", f"{out_dir}/processed"
+    raw_version, proc_version = TB.next_version(spark, raw_root), TB.next_version(spark, proc_root)
     _, processed = M.commit_steps(
-        _store(spark, tables_dir),
-        _processed(spark, tables_dir),
+        TB.latest_or(spark, raw_root, _store(spark, tables_dir)),
+        TB.latest_or(spark, proc_root, _processed(spark, tables_dir)),
         batch,
         "0",
-        f"{out_dir}/stage",
-        f"{out_dir}/raw/{TB.version_name(1)}",
-        f"{out_dir}/processed/{TB.version_name(1)}",
+        f"{out_dir}/stage/{raw_version}",
+        f"{raw_root}/{raw_version}",
+        f"{proc_root}/{proc_version}",
     )
     return processed
 
@@ -86,8 +89,9 @@ def refresh_processed_table(spark: SparkSession, tables_dir: str, out_dir: str |
     """Upsert every raw row passing the filters into the processed table, in one commit."""
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "refresh_processed_table")
-    refreshed = M.refresh_processed(_store(spark, tables_dir), _processed(spark, tables_dir))
-    path = TB.commit(refreshed, f"{out_dir}/processed", TB.version_name(1))
+    root = f"{out_dir}/processed"
+    refreshed = M.refresh_processed(_store(spark, tables_dir), TB.latest_or(spark, root, _processed(spark, tables_dir)))
+    path = TB.commit(refreshed, root, TB.next_version(spark, root))
     return spark.read.parquet(path)
 
 
@@ -126,10 +130,13 @@ def _daily_order() -> Column:
 def _load_day_segments(
     spark: SparkSession, raw: DataFrame, rows: DataFrame, load_ts: _dt.datetime, root: str, segments: list[str]
 ) -> DataFrame:
-    """Apply a day's rows segment by segment, committing the raw table after each one."""
-    for i, seg in enumerate(segments, start=1):
+    """Apply a day's rows segment by segment, committing the raw table after each one.
+
+    A segment of a load time that was committed before is not applied again.
+    """
+    for seg in segments:
         batch = M.prepare_batch(rows.where(F.col("segment") == seg), F.lit("0"), _daily_order(), F.lit(load_ts))
-        path = TB.commit(M.upsert_raw(raw, batch), root, TB.version_name(i, f"segment-{seg}"))
+        path = TB.commit_load(M.upsert_raw(raw, batch), root, f"{load_ts:%Y%m%dT%H%M%S}-segment-{seg}")
         raw = spark.read.parquet(path)
     return raw
 

@@ -10,6 +10,8 @@ neither a hot listing nor a large segment lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from kvartal.operators import cleaning as C
 from kvartal.operators import quality as Q
 from kvartal.operators.ranking import latest_per_key, top_n_per_group, value_counts
 from kvartal.sources import landing
+from kvartal.sources import tables as TB
 
 
 def keyed_rows(listing_rows: DataFrame) -> DataFrame:
@@ -56,18 +59,19 @@ def build_training_set(
     """Build the price model's training table from all landed rows.
 
     Writes each segment's deduplicated, capped extract, reads back segments
-    1 to 4, filters, and replaces the training table, which it returns.
+    1 to 4, filters, and returns the training table. In a folder used before, the
+    new table is the next version; readers of the last one aren't disturbed.
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "build_training_set")
     capped = cap_segments(dedup_per_segment(load_keyed_rows(spark, tables_dir)), cap)
-    extracts = f"{out_dir}/extracts"
+    version = TB.next_version(spark, f"{out_dir}/training")
+    extracts = f"{out_dir}/extracts/{version}-{uuid.uuid4().hex[:8]}"
     landing.write_segment_extracts(capped, extracts)
     kept = C.filter_training_rows(
         landing.read_segment_extracts(spark, extracts, S.TRAINING_SEGMENTS, capped.schema)
     )
-    table = f"{out_dir}/training"
-    landing.write_training_table(kept.select("segment", S.KEY, *S.TRAINING_COLUMNS), table)
+    table = TB.commit(kept.select("segment", S.KEY, *S.TRAINING_COLUMNS), f"{out_dir}/training", version)
     return landing.read_training_table(spark, table)
 
 

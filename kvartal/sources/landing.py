@@ -179,17 +179,8 @@ def read_segment_extracts(spark: SparkSession, out: str, segments: list[str], sc
     return spark.read.schema(schema).parquet(out).where(F.col("segment").isin(segments))
 
 
-def write_training_table(df: DataFrame, path: str) -> None:
-    """Write the training table to a new folder; its key columns take the place of a row index.
-
-    Each build writes its own folder, so a reader of the previous table is
-    never disturbed; the newest build replaces the previous one for readers.
-    """
-    df.write.mode("errorifexists").parquet(path)
-
-
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the training table written by ``write_training_table``."""
+    """Read a version of the training table."""
     return spark.read.parquet(path)
 
 

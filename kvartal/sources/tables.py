@@ -95,6 +95,20 @@ def next_version(spark: SparkSession, root: str, label: str = "") -> str:
     return version_name(seq, label)
 
 
+def commit_load(df: DataFrame, root: str, label: str) -> str:
+    """Write ``df`` as the next version, unless the load called ``label`` was committed before; returns the newest version's folder."""
+    spark = df.sparkSession
+    if not any(v.endswith(f"-{label}") for v in committed_versions(spark, root)):
+        commit(df, root, next_version(spark, root, label))
+    return latest_path(spark, root)
+
+
+def latest_or(spark: SparkSession, root: str, first: DataFrame) -> DataFrame:
+    """The newest complete version of a table, or ``first`` where there is none yet."""
+    path = latest_path(spark, root)
+    return spark.read.parquet(path) if path else first
+
+
 def create_if_absent(spark: SparkSession, root: str, schema: T.StructType, rows: DataFrame | None = None) -> bool:
     """Create a table with ``schema`` unless one exists; bulk-load ``rows`` into a new one.
 

@@ -1,5 +1,4 @@
 import datetime as dt
-import math
 import random
 
 import pytest
@@ -184,27 +183,34 @@ def test_registry_latest(spark):
         RG.latest_version(reg.where("name = 'tmp'"))
 
 
-def _python_price_text(x: float) -> str:
-    p = float(__import__("numpy").rint(x * 100) / 100)
-    m = math.floor(p / 1e6)
-    t = math.floor((p % 1e6) / 1000)
-    r = round(p % 1000, 2)
-    parts = []
-    if m > 0:
-        parts.append(f"{m} млн")
-    if t > 0:
-        parts.append(f"{t} тыс")
-    if r > 0 or p == 0:
-        parts.append(f"{r!r} руб")
-    return " ".join(parts)
+def _amount(text: str) -> float:
+    """The amount that a price text names."""
+    scale = {"млн": 10**6, "тыс": 1000, "руб": 1}
+    parts = text.split(" ")
+    return sum(float(n) * scale[unit] for n, unit in zip(parts[::2], parts[1::2], strict=True))
 
 
-def test_price_text_matches_float_rule(spark):
+def test_price_text_reads_back_as_the_rounded_amount(spark):
     rnd = random.Random(11)
-    amounts = [rnd.uniform(-3e7, 6e7) for _ in range(2000)]
-    amounts += [round(rnd.uniform(-1e6, 1e6), 2) for _ in range(2000)]
-    amounts += [0.0, 0.004, 0.005, 0.015, 999.995, 1000.0, 999999.995, -0.004, 5_000_500.0, -1500.5]
-    df = spark.createDataFrame([(a,) for a in amounts], "a double")
-    got = [r[0] for r in df.select(price_text(round_to_kopecks("a"))).collect()]
-    want = [_python_price_text(a) for a in amounts]
-    assert got == want
+    amounts = [round(rnd.uniform(-3e7, 6e7), rnd.choice([2, 9])) for _ in range(4000)]
+    amounts += [0.0, 0.004, 0.005, 0.015, 999.995, 1000.0, 999999.995, -0.004, 5_000_500.0, 1e17, 123456789012345680000.0, 1e300]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double").select(round_to_kopecks("a").alias("r"))
+    for rounded, text in df.select("r", price_text("r")).collect():
+        if rounded >= 0:
+            assert _amount(text) == pytest.approx(rounded, rel=1e-12, abs=1e-6)
+        else:  # a negative amount wraps at a million
+            assert (_amount(text) - rounded) / 1e6 == pytest.approx(round((_amount(text) - rounded) / 1e6), abs=1e-8)
+
+
+def test_price_text_examples(spark):
+    cases = {-1500.5: "998 тыс 499.5 руб", 0.0: "0.0 руб", 5_000_500.0: "5 млн 500.0 руб", 12_345_678.9: "12 млн 345 тыс 678.9 руб"}
+    df = spark.createDataFrame([(a,) for a in cases], "a double")
+    assert {r[0]: r[1] for r in df.select("a", price_text("a")).collect()} == cases
+
+
+def test_only_one_json_object_is_a_request(spark):
+    good = '{"area": "50", "rooms": "2", "total_floors": "9", "floor": "3"}'
+    bodies = [good, good.replace('"', "'"), good + " xyz", good + good, f"{good},{good}", f"[{good}]", "area=50", ""]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    parsed = R.with_request_features(df).orderBy("i").collect()
+    assert [r.total_meters for r in parsed] == [50.0, *[None] * 7]
