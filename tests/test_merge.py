@@ -119,7 +119,7 @@ def test_refresh_listing_tables_matches_row_by_row_and_replays(spark, odd, scrat
     # Replaying the same batch on the result changes nothing.
     keyed = TB._landed(spark, odd)
     batch = M.prepare_batch(keyed, F.lit("0"), F.col("_stored"), F.lit(load_ts))
-    raw_once = spark.read.parquet(f"{scratch}/raw/v00000001")
+    raw_once = spark.read.parquet(f"{scratch}/raw/v00000000")
     raw_twice, proc_twice = M.apply_steps(raw_once, out, batch, "0")
     assert sorted(map(tuple, proc_twice.collect()), key=repr) == sorted(map(tuple, out.collect()), key=repr)
     assert raw_twice.exceptAll(M.conform_raw(raw_once)).count() == 0
