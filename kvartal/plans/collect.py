@@ -31,8 +31,7 @@ def scoped_records(
     ts = L.snapshot_ts("source_file")
     seg = L.segment("source_file")
     return (
-        records.where(seg.isin(segments) & ts.isNotNull())
-        .where((F.col("location") == F.lit(city)) & (F.col("deal_type") == F.lit(deal_type)))
+        records.where(landing.in_scope(city, deal_type, segments) & ts.isNotNull())
         .withColumn("file_name", F.concat(seg, F.lit("_"), L.version_label(ts, "minute"), F.lit(".csv")))
     )
 

@@ -225,21 +225,15 @@ def approx_knn_price_estimate(
     )
 
 
-def compare_price_models(
-    spark: SparkSession,
-    tables_dir: str,
-    num_trees: int = 100,
-    max_depth: int = 10,
-    boosting_stages: int = 100,
-    out_dir: str | None = None,
+def rank_models(
+    spark: SparkSession, rows: DataFrame, key: str, out_dir: str, num_trees: int, max_depth: int, boosting_stages: int
 ) -> DataFrame:
-    """Fit linear, random-forest, boosted and 5-NN models on one split; rank them by test R².
+    """Fit linear, random-forest, boosted and 5-NN models on one split of ``rows``; rank them by test R².
 
-    Only the linear model is saved as the best model.
+    ``rows`` are complete and have a unique ``key``. Only the linear model is
+    saved as the best model.
     """
-    sess.configure(spark)
-    out_dir = out_dir or sess.run_folder(spark, "compare_price_models")
-    rows = _split_rows(complete_processed(spark, tables_dir))
+    rows = _split_rows(rows, keys=(key,))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     linear = MD.fit_linear(train)
@@ -253,19 +247,65 @@ def compare_price_models(
         MD.predict(m, test).select(F.lit(name).alias("model"), "price", "predicted_price") for name, m in fitted.items()
     ]
     knn = knn_regress(
-        train, test.withColumnRenamed(S.KEY, "_test_key"), query_key="_test_key", work_dir=f"{out_dir}/knn"
+        train, test.withColumnRenamed(key, "_test_key"), train_key=key, query_key="_test_key", work_dir=f"{out_dir}/knn"
     )
     parts.append(
-        test.join(knn.withColumnRenamed("_test_key", S.KEY), S.KEY).select(
+        test.join(knn.withColumnRenamed("_test_key", key), key).select(
             F.lit("knn").alias("model"), "price", F.col("knn_price").alias("predicted_price")
         )
     )
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    board = MT.regression_metrics(scored, by=["model"]).select("model", "mae", "mse", "rmse", "r2")
     best_first = Window.orderBy(F.desc_nulls_last("r2"), F.asc("model"))
-    return board.withColumn("rank", F.row_number().over(best_first).cast("int"))
+    board = MT.regression_metrics(scored, by=["model"]).select(
+        "model",
+        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        F.col("rows").alias("test_rows"),
+        "mae",
+        "mse",
+        "rmse",
+        "r2",
+        F.row_number().over(best_first).cast("int").alias("rank"),
+    )
+    board.write.mode("errorifexists").parquet(f"{out_dir}/ranking")
+    rows.unpersist()
+    return spark.read.parquet(f"{out_dir}/ranking")
+
+
+def compare_price_models(
+    spark: SparkSession,
+    tables_dir: str,
+    num_trees: int = 100,
+    max_depth: int = 10,
+    boosting_stages: int = 100,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Rank the four price models, fitted and tested on the processed table (see ``rank_models``)."""
+    sess.configure(spark)
+    out_dir = out_dir or sess.run_folder(spark, "compare_price_models")
+    board = rank_models(spark, complete_processed(spark, tables_dir), S.KEY, out_dir, num_trees, max_depth, boosting_stages)
+    return board.drop("train_rows", "test_rows")
+
+
+def compare_price_models_at_scale(
+    spark: SparkSession,
+    tables_dir: str,
+    num_trees: int = 100,
+    max_depth: int = 10,
+    boosting_stages: int = 100,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Rank the four price models on all landed listings, without the per-segment cap (see ``rank_models``)."""
+    from kvartal.plans.training import dedup_per_segment, load_keyed_rows
+
+    sess.configure(spark)
+    out_dir = out_dir or sess.run_folder(spark, "compare_price_models_at_scale")
+    keyed = load_keyed_rows(spark, tables_dir).where(F.col("segment").isin(S.TRAINING_SEGMENTS))
+    narrow = keyed.select("segment", S.KEY, "source_file", "line_no", *S.TRAINING_COLUMNS)
+    usable = C.complete_training_rows(C.filter_training_rows(dedup_per_segment(narrow)))
+    rows = usable.select(F.concat_ws(":", "segment", S.KEY).alias("listing"), *S.TRAINING_COLUMNS)
+    return rank_models(spark, rows, "listing", out_dir, num_trees, max_depth, boosting_stages)
 
 
 def publish_price_model(

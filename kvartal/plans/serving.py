@@ -32,8 +32,11 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Answer every request: status, reason, rounded prediction, sign flag and price text."""
-    checked = parsed_requests(requests)
-    scored = MD.predict(model, checked, output="_raw_price")
+    return answers(MD.predict(model, parsed_requests(requests), output="_raw_price"))
+
+
+def answers(scored: DataFrame) -> DataFrame:
+    """The service's answers to checked requests, given the model's ``_raw_price``."""
     ok = F.col("reason").isNull()
     predicted = F.when(ok, round_to_kopecks("_raw_price"))
     return scored.select(
@@ -209,19 +212,8 @@ SELECT name, style, version_ts, name IN (SELECT name FROM top) AS is_latest FROM
 """
 
 
-def _score_sql() -> str:
-    from kvartal.plans.modelling import COMPLETE_PROCESSED_SQL, _least_squares_sql
-
-    prediction = "c.intercept + c.x0 * q.rooms_count + c.x1 * q.floor + c.x2 * q.floors_count + c.x3 * q.total_meters"
-    return f"""
-WITH {PARSED_REQUESTS_SQL},
-{COMPLETE_PROCESSED_SQL},
-{_least_squares_sql("complete")},
-scored AS (
-  SELECT q.request_id, q.reason,
-    CASE WHEN q.reason IS NULL THEN round_even(({prediction}) * 100, 0) / 100 END AS predicted_price
-  FROM checked q, coef c
-), parts AS (
+# From ``scored`` (request_id, reason, predicted_price) to the full answers.
+PRICE_TEXT_SQL = """parts AS (
   SELECT *, CAST(round_even(predicted_price * 100, 0) AS BIGINT) AS kop FROM scored
 ), split AS (
   SELECT *, CAST(floor(kop / 100000000.0) AS BIGINT) AS m,
@@ -238,7 +230,22 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS status
       (rk // 100) || '.' || CASE WHEN rk % 100 = 0 THEN '0'
                                  WHEN rk % 10 = 0 THEN CAST((rk % 100) // 10 AS VARCHAR)
                                  ELSE lpad(CAST(rk % 100 AS VARCHAR), 2, '0') END || ' руб' END) END AS result
-FROM split
+FROM split"""
+
+
+def _score_sql() -> str:
+    from kvartal.plans.modelling import COMPLETE_PROCESSED_SQL, _least_squares_sql
+
+    prediction = "c.intercept + c.x0 * q.rooms_count + c.x1 * q.floor + c.x2 * q.floors_count + c.x3 * q.total_meters"
+    return f"""
+WITH {PARSED_REQUESTS_SQL},
+{COMPLETE_PROCESSED_SQL},
+{_least_squares_sql("complete")},
+scored AS (
+  SELECT q.request_id, q.reason,
+    CASE WHEN q.reason IS NULL THEN round_even(({prediction}) * 100, 0) / 100 END AS predicted_price
+  FROM checked q, coef c
+), {PRICE_TEXT_SQL}
 """
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvartal import schemas as S
+from kvartal.functions import listing as L
 from kvartal.operators.cleaning import conform_schema, normalize_name, union_snapshots
 
 
@@ -189,27 +190,23 @@ def conform_landed(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_
     return conform_schema(df, S.LISTING_FIELDS, keep=[k for k in keep if k in df.columns])
 
 
+def in_scope(city: str, deal_type: str, segments: list[str]) -> Column:
+    """Whether a landed row belongs to a city, a deal type and the searched room counts (exact text; NULL never matches)."""
+    return (F.col("location") == F.lit(city)) & (F.col("deal_type") == F.lit(deal_type)) & L.segment("source_file").isin(segments)
+
+
 def ingest_listings(
-    spark: SparkSession,
-    path: str,
-    location: str,
-    deal_type: str,
-    segments: list[str],
-    fmt: str = "json",
+    spark: SparkSession, path: str, city: str, deal_type: str, segments: list[str], fmt: str = "json"
 ) -> DataFrame:
-    """Landed collector records (JSON lines or Parquet) scoped to a city, deal type and room counts.
+    """Collector records (JSON lines or Parquet) scoped to a city, deal type and searched room counts.
 
-    Records carry ``source_file``, ``line_no`` and the 18 fields; they are
-    read with the fixed schema, so a drifting record cannot change types.
+    Records carry ``source_file``, ``line_no`` and the 18 fields; they are read
+    with the fixed schema, so a drifting record cannot change types, and fields
+    that a record lacks are NULL. Adds the ``segment``.
     """
-    from kvartal.functions import listing as L
-
-    reader = spark.read.schema(S.LANDED_ROWS_SCHEMA)
-    records = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
-    return records.where(
-        (F.col("location") == F.lit(location))
-        & (F.col("deal_type") == F.lit(deal_type))
-        & L.segment("source_file").isin(segments)
+    records = spark.read.schema(S.LANDED_ROWS_SCHEMA).format(fmt).load(path)
+    return records.where(in_scope(city, deal_type, segments)).select(
+        "source_file", "line_no", L.segment("source_file").alias("segment"), *S.LISTING_COLUMNS
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.functions import listing as L
@@ -48,6 +48,14 @@ def flag_latest(registry: DataFrame) -> DataFrame:
     )
 
 
+def newest_entry(registry: DataFrame) -> Row:
+    """The entry with the newest versioned name (ties by larger name); fails clearly when there is none."""
+    top = parse_versions(registry).where(F.col("version_ts").isNotNull()).orderBy(F.desc("version_ts"), F.desc("name")).first()
+    if top is None:
+        raise LookupError("no saved model has a versioned name")
+    return top
+
+
 def latest_version(registry: DataFrame) -> DataFrame:
     """The one newest version (name, uri, version_ts); fails clearly when there is none."""
     versions = parse_versions(registry).where(F.col("version_ts").isNotNull())

@@ -12,6 +12,7 @@ PROJECT_TABLES = [
     "processed_listings",
     "price_requests",
     "model_registry",
+    "saved_models",
 ]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same_rows
-from kvartal.plans import checks, collect, modelling, serving, tables, training
+from kvartal.plans import checks, collect, modelling, reports, saved_models, serving, tables, training
 from kvartal.streaming import ingest
 from kvartal.streaming import requests as stream_requests
 
@@ -45,6 +45,9 @@ CASES = [
     (collect.collect_listing_snapshots, collect.COLLECT_LISTING_SNAPSHOTS_SQL),
     (stream_requests.stream_request_outcome_counts, serving.REQUEST_OUTCOME_COUNTS_SQL),
     (ingest.stream_snapshot_ingest, ingest.STREAM_SNAPSHOT_INGEST_SQL),
+    (reports.district_price_report, reports.DISTRICT_PRICE_REPORT_SQL),
+    (saved_models.score_requests_with_saved_model, saved_models.SCORE_REQUESTS_WITH_SAVED_MODEL_SQL),
+    (saved_models.rank_saved_models, saved_models.RANK_SAVED_MODELS_SQL),
 ]
 
 
