@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,14 +88,9 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids): each text's ids followed by ``end_id``, as unsigned 32-bit little-endian bytes.
-
-    A null or empty text gives the end id alone; repeated rows stay. Other
-    columns are dropped. Nothing is shuffled.
-    """
-    path, end = tokenizer_path(tokenizer), np.array([end_id], "<u4").tobytes()
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+def batch_encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task applies to Arrow batches of (key, text) to get (key, ids)."""
+    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(path)
@@ -105,5 +100,15 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int
                 ids = [x + end for x in to_ids.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
+    return encode
+
+
+def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, ids): each text's ids followed by ``end_id``, as unsigned 32-bit little-endian bytes.
+
+    A null or empty text gives the end id alone; repeated rows stay. Other
+    columns are dropped. Nothing is shuffled.
+    """
+    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids binary").withColumnRenamed("key", key)
+    return rows.mapInArrow(batch_encoder(tokenizer_path(tokenizer), end_id), f"key {kind}, ids binary").withColumnRenamed("key", key)

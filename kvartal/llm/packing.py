@@ -12,7 +12,7 @@ is shuffled or gathered, however large a source is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm.encoding import encode_documents
+from kvartal.llm.encoding import batch_encoder, tokenizer_path
 
 MAX_TOKENS = 1024
 MAX_SEGMENTS = 64
@@ -92,27 +92,15 @@ class Packer:
         return out
 
 
-def pack_examples(examples: DataFrame, key: str = "doc_id", ids: str = "ids", loss_mask: str | None = None, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None) -> DataFrame:
-    """Place all tokens of all examples into sequences within the three limits.
+def piece_schema(key_type: str) -> str:
+    return f"key {key_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, loss_tokens bigint"
 
-    ``ids`` holds unsigned 32-bit little-endian ids as bytes. ``loss_mask`` names
-    a column with one byte for each token, not 0 where the token bears loss;
-    without the column, or where it is null, all tokens do. ``max_loss_tokens``
-    defaults to ``max_tokens``.
 
-    Returns one row per piece: the key, ``start`` (the example's tokens before
-    it), ``length``, ``ids`` (the piece's own), ``doc_tokens`` (the example's),
-    ``sequence_id``, ``offset`` (the piece's place in its sequence) and
-    ``loss_tokens``. Null or empty ids give no row. Repeated rows are packed as
-    often as they occur. ``sequence_id`` is unique, not gapless.
-    """
-    limits = max_tokens, max_segments, max_loss_tokens or max_tokens
+def batch_packer(tokens: int, segments: int, loss: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task applies to Arrow batches of (key, ids) or (key, ids, loss mask) to get packed pieces."""
+    limits = tokens, segments, loss
     if min(limits) < 1:
         raise ValueError(f"limits must be positive: {limits}")
-    mask = examples[loss_mask] if loss_mask else F.lit(None).cast("binary")
-    rows = examples.select(examples[key].alias("key"), examples[ids].alias("ids"), mask.alias("mask"))
-    kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, loss_tokens bigint"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, made, key_type = Packer(*limits), TaskContext.get().partitionId() << 36, None
@@ -135,7 +123,10 @@ def pack_examples(examples: DataFrame, key: str = "doc_id", ids: str = "ids", lo
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 full, waiting = [], []
-                for k, data, bears in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                columns = [c.to_pylist() for c in part.columns]
+                if len(columns) == 2:
+                    columns.append([None] * part.num_rows)
+                for k, data, bears in zip(*columns, strict=True):
                     if not data:
                         continue
                     tokens = np.frombuffer(data, "<u4")
@@ -154,12 +145,39 @@ def pack_examples(examples: DataFrame, key: str = "doc_id", ids: str = "ids", lo
         while packer.pool:
             yield table([packer.fill() for _ in range(64) if packer.pool])
 
-    return rows.mapInArrow(pack, schema).withColumnRenamed("key", key)
+    return pack
+
+
+def pack_examples(examples: DataFrame, key: str = "doc_id", ids: str = "ids", loss_mask: str | None = None, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None) -> DataFrame:
+    """Place all tokens of all examples into sequences within the three limits.
+
+    ``ids`` holds unsigned 32-bit little-endian ids as bytes. ``loss_mask`` names
+    a column with one byte for each token, not 0 where the token bears loss;
+    without the column, or where it is null, all tokens do. ``max_loss_tokens``
+    defaults to ``max_tokens``.
+
+    Returns one row per piece: the key, ``start`` (the example's tokens before
+    it), ``length``, ``ids`` (the piece's own), ``doc_tokens`` (the example's),
+    ``sequence_id``, ``offset`` (the piece's place in its sequence) and
+    ``loss_tokens``. Null or empty ids give no row. Repeated rows are packed as
+    often as they occur. ``sequence_id`` is unique, not gapless.
+    """
+    pack = batch_packer(max_tokens, max_segments, max_loss_tokens or max_tokens)
+    mask = examples[loss_mask] if loss_mask else F.lit(None).cast("binary")
+    rows = examples.select(examples[key].alias("key"), examples[ids].alias("ids"), mask.alias("mask"))
+    return rows.mapInArrow(pack, piece_schema(rows.schema["key"].dataType.simpleString())).withColumnRenamed("key", key)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Tokenise all documents, end each with ``end_id`` and pack them; every token bears loss."""
-    return pack_examples(encode_documents(docs, tokenizer, end_id), max_tokens=max_tokens)
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+    """Tokenise all documents, end each with ``end_id`` and pack them; every token bears loss.
+
+    Both steps run in the same Python worker, so a task needs one worker's memory
+    and ids aren't sent back and forth. Returns what ``pack_examples`` does.
+    """
+    encode, pack = batch_encoder(tokenizer_path(tokenizer), end_id), batch_packer(max_tokens, max_segments, max_tokens)
+    rows = docs.select("doc_id", docs["text"].cast("string").alias("text"))
+    pieces = rows.mapInArrow(lambda batches: pack(encode(batches)), piece_schema(rows.schema["doc_id"].dataType.simpleString()))
+    return pieces.withColumnRenamed("key", "doc_id")
 
 
 def add_ids_crc32(df: DataFrame) -> DataFrame:
