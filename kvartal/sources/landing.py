@@ -3,22 +3,22 @@
 Landed rows arrive either as a Parquet table (``source_file``, ``line_no``
 and the 18 fields) or as a folder of snapshot CSV files whose headers differ
 in order, spelling and completeness. The CSV scan binds values by header
-name, never by position: files are grouped by header, each group is read with
-a schema made from its own header (Spark checks every file's header against
-it and fails on a mismatch), and the groups are aligned by name.
+name, never by position: each file's first record names the values of its
+other records.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvartal import schemas as S
 from kvartal.functions import listing as L
-from kvartal.operators.cleaning import conform_schema, normalize_name, union_snapshots
+from kvartal.operators.cleaning import conform_schema
+
+# Separates the names of a header while they are normalised together.
+_BETWEEN = "\x1f"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,79 +34,53 @@ def read_landed_rows(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _first_lines(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(path, header line) of every CSV file below ``root``.
-
-    The header is cut from the start of each file by Spark's binary file
-    source; only one row per file reaches the driver, as with any file
-    listing.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(root)
-    )
-    head = F.substring_index(F.decode(F.substring("content", 1, 65536), "UTF-8"), "\n", 1)
-    head = F.regexp_replace(F.regexp_replace(head, "\r\\z", ""), "^﻿", "")
-    return [(r["path"], r["header"]) for r in files.select("path", head.alias("header")).collect()]
-
-
-def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def scan_snapshots(spark: SparkSession, root: str, max_fields: int = 64) -> DataFrame:
     """Read every snapshot CSV below ``root`` into one typed table aligned by column name.
 
     Columns: ``source_file`` (path relative to ``root``), ``line_no``
     (position of the data line in its file, from 1) and the 18 listing
     fields. Fields a header lacks are NULL; empty text is NULL; names are
     matched after trimming, spaces to '_' and lower-casing. Files whose
-    header names no listing field add no rows.
+    header names no listing field add no rows. A header whose names collide,
+    or that has more than ``max_fields``, fails the job.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    for path, header in _first_lines(spark, root):
-        groups[header].append(path)
-    required = set(S.LISTING_COLUMNS)
-    parts = []
-    for header, paths in sorted(groups.items()):
-        names = header.split(",")
-        normalized = [normalize_name(n) for n in names]
-        if len(set(normalized)) != len(normalized):
-            raise ValueError(f"header names collide after normalising: {header!r}")
-        if not required.intersection(normalized):
-            continue
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .csv(sorted(paths))
-        )
-        df = df.select(
-            F.col("_metadata.file_path").alias("_file"),
+    cells = [f"c{i}" for i in range(max_fields + 1)]
+    lines = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(root)
+        .select(
+            # Paths come URL-encoded; decoding alone would turn a '+' into a blank.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_file"),
             F.monotonically_increasing_id().alias("_seq"),
-            *[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(norm) for n, norm in zip(names, normalized)],
+            F.array(*cells).alias("_cells"),
         )
-        parts.append(df)
-    if not parts:
-        empty = spark.createDataFrame([], S.LANDED_ROWS_SCHEMA)
-        return empty
-    rows = union_snapshots(*parts)
-    typed = rows.select(
-        "_file",
-        "_seq",
-        *[
-            _typed(F.col(name) if name in rows.columns else F.lit(None).cast("string"), dtype).alias(name)
-            for name, dtype in S.LISTING_FIELDS
-        ],
     )
+    in_file = Window.partitionBy("_file").orderBy("_seq")
+    lines = lines.select("_file", "_cells", F.first("_cells").over(in_file).alias("_header"), (F.row_number().over(in_file) - 1).alias("line_no"))
+
+    # All names of a header are normalised as one text.
+    text = F.regexp_replace(F.array_join("_header", _BETWEEN, ""), f"\\s*{_BETWEEN}\\s*", _BETWEEN)
+    text = F.regexp_replace(text, "^[\ufeff\\s]+|[\\s]+$", "")
+    names = F.split(F.lower(F.translate(text, " ", "_")), _BETWEEN)
+    given = F.array_remove(names, "")
+    fault = F.when(
+        F.size(F.array_distinct(given)) < F.size(given), F.concat(F.lit("header names collide after normalising: "), "_file")
+    ).when(F.col("_header")[max_fields].isNotNull(), F.concat(F.lit(f"more than {max_fields} fields: "), "_file"))
+    named = lines.withColumn("_names", F.when(fault.isNotNull(), F.raise_error(fault).cast("array<string>")).otherwise(names))
+    rows = named.where((F.col("line_no") > 0) & F.arrays_overlap("_names", F.array(*[F.lit(c) for c in S.LISTING_COLUMNS])))
+
     prefix = _qualified_root(spark, root)
-    position = Window.partitionBy("_file").orderBy("_seq")
-    return typed.select(
+    return rows.select(
         F.regexp_replace(F.col("_file"), "^" + _regex_quote(prefix) + "/?", "").alias("source_file"),
-        F.row_number().over(position).alias("line_no"),
-        *S.LISTING_COLUMNS,
+        "line_no",
+        *[
+            _typed(F.nullif(F.get("_cells", F.array_position("_names", name).cast("int") - 1), F.lit("")), dtype).alias(name)
+            for name, dtype in S.LISTING_FIELDS
+        ],
     )
 
 

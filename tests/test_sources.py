@@ -46,8 +46,20 @@ def test_scan_binds_by_name(spark, scratch):
 
 def test_scan_rejects_colliding_names(spark, scratch):
     _write(f"{scratch}/landing/1_2025-05-11_12-00.csv", "Floor,floor\n1,2\n")
-    with pytest.raises(ValueError):
-        landing.scan_snapshots(spark, f"{scratch}/landing")
+    with pytest.raises(Exception, match="names collide"):
+        landing.scan_snapshots(spark, f"{scratch}/landing").collect()
+
+
+def test_scan_reads_quoted_headers_long_files_and_odd_names(spark, scratch):
+    # Made-up snapshots: a quoted header, names with blanks and signs, and Cyrillic text over 64 KiB.
+    lines = "".join(f"Автор {i},https://x.example/flat/{i},{i}\n" for i in range(1, 3001))
+    _write(f"{scratch}/landing/1 room+a%_2025-05-11_12-00.csv", '"author","url","price"\n' + lines)
+    _write(f"{scratch}/landing/2_2025-05-11_12-00.csv", "x,author,price\n1,Я" + "я" * 70_000 + ",5\n")
+    rows = landing.scan_snapshots(spark, f"{scratch}/landing")
+    first = rows.where("source_file = '1 room+a%_2025-05-11_12-00.csv'").orderBy("line_no").collect()
+    assert [(r["line_no"], r["author"], r["price"]) for r in first] == [(i, f"Автор {i}", i) for i in range(1, 3001)]
+    (other,) = rows.where("source_file = '2_2025-05-11_12-00.csv'").collect()
+    assert len(other["author"]) == 70_001 and other["price"] == 5 and other["url"] is None
 
 
 def test_collected_snapshots_read_back_unchanged(spark, odd, scratch):
