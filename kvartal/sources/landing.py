@@ -9,6 +9,9 @@ other records.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ from pyspark.sql import types as T
 from kvartal import schemas as S
 from kvartal.functions import listing as L
 from kvartal.operators.cleaning import conform_schema
+from kvartal.sources import tables as TB
 
 # Separates the names of a header while they are normalised together.
 _BETWEEN = "\x1f"
@@ -105,11 +109,16 @@ def _regex_quote(text: str) -> str:
 
 
 def write_snapshots(df: DataFrame, out: str) -> None:
-    """Write listing rows as UTF-8 CSV with a header of the 18 fields, one folder per ``file_name``.
+    """Write listing rows as UTF-8 CSV files ``out/<file_name>`` with a header of the 18 fields.
 
-    ``df`` needs a ``file_name`` column such as ``1_2025-05-11_12-38.csv``;
-    rows of one snapshot land in one file below ``file_name=<name>``.
+    ``df`` needs a ``file_name`` column such as ``1_2025-05-11_12-38.csv``.
+    Spark names its own output files, so they are written to a folder beside
+    ``out`` first and then moved to their names. ``out`` must be new.
     """
+    spark = df.sparkSession
+    if TB.exists(spark, out):
+        raise FileExistsError(out)
+    staged = f"{out.rstrip('/')}-{uuid.uuid4().hex[:8]}"
     (
         df.select("file_name", *S.LISTING_COLUMNS)
         .repartition("file_name")
@@ -118,26 +127,26 @@ def write_snapshots(df: DataFrame, out: str) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("maxRecordsPerFile", 0)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
+        .csv(staged)
     )
+    fs, source = TB._fs(spark, staged)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(path(out))
+    for folder in fs.listStatus(source):
+        if folder.isDirectory():
+            (part,) = [f.getPath() for f in fs.listStatus(folder.getPath())]
+            name = unquote(folder.getPath().getName().removeprefix("file_name="))
+            if not fs.rename(part, path(path(out), name)):
+                raise OSError(f"cannot move {part} to {out}/{name}")
+    fs.delete(source, True)
 
 
 def read_snapshots(spark: SparkSession, out: str) -> DataFrame:
     """Read back what ``write_snapshots`` wrote (``file_name`` plus the 18 typed fields)."""
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in S.LISTING_COLUMNS])
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
-    return df.select("file_name", *[_typed(F.col(n), t).alias(n) for n, t in S.LISTING_FIELDS])
+    return scan_snapshots(spark, out).select(F.col("source_file").alias("file_name"), *S.LISTING_COLUMNS)
 
 
 def write_segment_extracts(df: DataFrame, out: str) -> None:

@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +72,9 @@ def test_collected_snapshots_read_back_unchanged(spark, odd, scratch):
         back = back.withColumn(name, F.when(F.isnan(name), None).otherwise(F.col(name)))
     assert rows_of(back.collect()) == rows_of(expected.collect())
     assert out.agg(F.sum("rows")).first()[0] == expected.count()
-    assert all(name.endswith(".csv") for (name,) in out.select("file_name").collect())
+    names = {name for (name,) in out.select("file_name").collect()}
+    assert names == {n for n in os.listdir(f"{scratch}/snapshots") if n.endswith(".csv") and not n.startswith(".")}
+    assert all(re.fullmatch(r"[1-4]_\d{4}-\d\d-\d\d_\d\d-\d\d\.csv", n) for n in names)
 
 
 def test_ingest_listings_scopes_records(spark, odd, scratch):
