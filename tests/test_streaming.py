@@ -71,54 +71,51 @@ def test_score_stream_answers_every_request_once(spark, odd, scratch):
     assert again.count() == n
 
 
-def test_incremental_refresh_equals_file_by_file(spark, odd, scratch):
-    got = stream_refresh.incremental_listing_refresh(spark, odd, out_dir=os.path.join(scratch, "inc"))
-    files = pd.read_parquet(os.path.join(odd, "snapshot_files.parquet")).sort_values(["landed_at", "path"])
-    rows = pd.read_parquet(os.path.join(odd, "listing_rows.parquet"))
+def _applied_file_by_file(tables: str) -> list:
+    """The processed table after applying each file's rows in landing order, row by row."""
+    files = pd.read_parquet(os.path.join(tables, "snapshot_files.parquet")).sort_values(["landed_at", "path"])
+    rows = pd.read_parquet(os.path.join(tables, "listing_rows.parquet"))
     raw, proc = load_tables(
-        pd.read_parquet(os.path.join(odd, "listing_store.parquet")),
-        pd.read_parquet(os.path.join(odd, "processed_listings.parquet")),
+        pd.read_parquet(os.path.join(tables, "listing_store.parquet")),
+        pd.read_parquet(os.path.join(tables, "processed_listings.parquet")),
     )
     by_file = {p: g.sort_values("line_no") for p, g in rows.groupby("source_file")}
     for _, f in files.iterrows():
         for _, r in by_file.get(f["path"], pd.DataFrame()).iterrows():
             apply_row(raw, record(r), f["landed_at"].to_pydatetime())
         refresh(raw, proc)
-    want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
-    assert rows_of(got.collect()) == want
-
-
-def test_incremental_refresh_across_micro_batches_and_restart(spark, odd, scratch):
-    files = pd.read_parquet(os.path.join(odd, "snapshot_files.parquet")).sort_values(["landed_at", "path"])
-    order = {p: i for i, p in enumerate(files["path"])}
-    table = pq.read_table(os.path.join(odd, "listing_rows.parquet"))
-    rows = table.to_pandas()
-    rank = rows["source_file"].map(order)
-    dst = os.path.join(scratch, "tables")
-    os.makedirs(os.path.join(dst, "listing_rows.parquet"))
-    for name in ["snapshot_files", "listing_store", "processed_listings", "price_requests", "model_registry"]:
-        shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
-    # Three arrivals, each a run of whole files in landing order.
-    cuts = [len(order) // 3, 2 * len(order) // 3]
-    groups = [rank < cuts[0], (rank >= cuts[0]) & (rank < cuts[1]), rank >= cuts[1]]
-    for i, mask in enumerate(groups):
-        path = os.path.join(dst, "listing_rows.parquet", f"part-{i:03d}.parquet")
-        pq.write_table(table.filter(pa.array(mask.to_numpy())), path)
+    return sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
+
+
+def test_incremental_refresh_equals_file_by_file(spark, odd, scratch):
+    got = stream_refresh.incremental_listing_refresh(spark, odd, out_dir=os.path.join(scratch, "inc"))
+    assert rows_of(got.collect()) == _applied_file_by_file(odd)
+
+
+def test_incremental_refresh_is_independent_of_arrivals(spark, odd, scratch):
+    """Files are cut across arrivals, come out of landing order, partly after a first run, and some rows come twice."""
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "listing_rows.parquet")
+    os.makedirs(folder)
+    for name in ["snapshot_files", "listing_store", "processed_listings"]:
+        shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    rows = pq.read_table(os.path.join(odd, "listing_rows.parquet"))
+    size = rows.num_rows // 5 + 1
+
+    def arrive(i: int, part: pa.Table) -> None:
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-    out = os.path.join(scratch, "inc")
-    got = stream_refresh.incremental_listing_refresh(spark, dst, out_dir=out, max_files=1)
-    again = stream_refresh.incremental_listing_refresh(spark, dst, out_dir=out, max_files=1)
 
-    raw, proc = load_tables(
-        pd.read_parquet(os.path.join(odd, "listing_store.parquet")),
-        pd.read_parquet(os.path.join(odd, "processed_listings.parquet")),
-    )
-    by_file = {p: g.sort_values("line_no") for p, g in rows.groupby("source_file")}
-    for _, f in files.iterrows():
-        for _, r in by_file.get(f["path"], pd.DataFrame()).iterrows():
-            apply_row(raw, record(r), f["landed_at"].to_pydatetime())
-        refresh(raw, proc)
-    want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
-    assert rows_of(got.collect()) == want
-    assert rows_of(again.collect()) == want
-    assert len([v for v in os.listdir(os.path.join(out, "processed")) if v.startswith("v")]) == 4
+    def run() -> list:
+        return rows_of(stream_refresh.incremental_listing_refresh(spark, tables, out_dir=os.path.join(scratch, "inc"), max_files=1).collect())
+
+    want = _applied_file_by_file(odd)
+    for i in (0, 2, 1):
+        arrive(i, rows.slice(i * size, size))
+    assert run() != want
+    arrive(3, pa.concat_tables([rows.slice(4 * size), rows.slice(0, size)]))
+    arrive(4, rows.slice(3 * size, size))
+    assert run() == want
+    arrive(5, rows.slice(size, size))
+    assert run() == want
