@@ -1,11 +1,11 @@
 """Jobs over landed listing rows: keys, dedup, per-segment cap and the training set.
 
 The training-set build keys every landed row (segment from the file name,
-listing id from the URL), keeps the newest row per (segment, listing),
-keeps the 1,500 largest ids per segment, and only then applies the area,
-price and room filters, as the file-based lifecycle does. Dedup is an
-aggregate and the cap a window with a partial top-k before the shuffle, so
-neither a hot listing nor a large segment lands whole in one task.
+listing id from the URL), keeps the newest row of the 1,500 largest ids per
+segment, and only then applies the area, price and room filters, as the
+file-based lifecycle does. Both steps are windows with a partial top-k before
+the shuffle, so neither a hot listing nor a large segment lands whole in one
+task.
 """
 
 from __future__ import annotations
@@ -40,16 +40,22 @@ def dedup_per_segment(keyed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["segment", S.KEY], L.newest_first("source_file", "line_no"))
 
 
-def cap_segments(deduped: DataFrame, n: int = S.SEGMENT_CAP) -> DataFrame:
-    """The ``n`` rows with the largest url_id in each segment."""
-    return top_n_per_group(deduped, ["segment"], [F.desc(S.KEY)], n, rank_col="_rank").drop("_rank")
+def newest_of_largest_ids(keyed: DataFrame, n: int = S.SEGMENT_CAP) -> DataFrame:
+    """The newest row of each of the ``n`` largest url_ids of every segment.
+
+    The ids are chosen first, from two narrow columns, so only their rows are
+    shuffled with all columns.
+    """
+    ids = keyed.select("segment", S.KEY).distinct()
+    chosen = top_n_per_group(ids, ["segment"], [F.desc(S.KEY)], n, rank_col="_rank").drop("_rank")
+    return dedup_per_segment(keyed.join(chosen, ["segment", S.KEY], "left_semi"))
 
 
 def training_rows(keyed: DataFrame, n: int = S.SEGMENT_CAP, segments: list[str] | None = S.TRAINING_SEGMENTS) -> DataFrame:
-    """Dedup, cap, then filter and project: the training rows keyed by (segment, url_id)."""
+    """Cap, dedup, then filter and project: the training rows keyed by (segment, url_id)."""
     if segments is not None:
         keyed = keyed.where(F.col("segment").isin(segments))
-    capped = cap_segments(dedup_per_segment(keyed), n)
+    capped = newest_of_largest_ids(keyed, n)
     return C.filter_training_rows(capped).select("segment", S.KEY, *S.TRAINING_COLUMNS)
 
 
@@ -64,7 +70,7 @@ def build_training_set(
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "build_training_set")
-    capped = cap_segments(dedup_per_segment(load_keyed_rows(spark, tables_dir)), cap)
+    capped = newest_of_largest_ids(load_keyed_rows(spark, tables_dir), cap)
     version = TB.next_version(spark, f"{out_dir}/training")
     extracts = f"{out_dir}/extracts/{version}-{uuid.uuid4().hex[:8]}"
     landing.write_segment_extracts(capped, extracts)

@@ -73,12 +73,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cap_uses_partial_top_k(spark, sf001):
+def test_cap_limits_early_and_sorts_only_chosen_rows(spark, sf001):
     configure(spark)
-    capped = training.cap_segments(training.dedup_per_segment(training.load_keyed_rows(spark, sf001)))
+    capped = training.newest_of_largest_ids(training.load_keyed_rows(spark, sf001))
     capped.collect()
-    plan = capped._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(capped)
     assert "WindowGroupLimit" in plan
+    assert plan.index("WindowGroupLimit") < plan.index("LeftSemi")  # printed from the last step to the first
 
 
 def test_scoring_is_narrow_and_udf_free(spark, sf001):
