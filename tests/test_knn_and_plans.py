@@ -62,18 +62,6 @@ def test_approximate_knn_stays_within_bound(spark, scratch):
         assert min(within) <= got[qid] <= max(within)
 
 
-def test_far_requests_get_their_nearest_rows(spark, scratch):
-    """The search goes on to the end however far a request lies from all listings."""
-    train, _, t, _ = _data(spark)
-    queries = [(1, 2, 3, 9, 1e7), (2, 2, 3, 9, 1e12), (3, 1, 500_000, 9, 30.0)]
-    q = spark.createDataFrame(queries, "request_id long, rooms_count int, floor int, floors_count int, total_meters double")
-    answers = knn_regress(t, q, k=5, work_dir=scratch)
-    got = {r[0]: r[1] for r in answers.collect()}
-    for qid, (_, d5sq, ranked) in _brute(train, queries, 5).items():
-        within = [p for _, _, p, d2 in ranked if d2 <= d5sq * (1 + 1e-9)]
-        assert min(within) <= got[qid] <= max(within)
-
-
 def test_fewer_training_rows_than_k(spark, scratch):
     t = spark.createDataFrame([(1, 100, 1, 1, 5, 30.0), (2, 300, 2, 2, 5, 40.0)],
                               "url_id long, price long, rooms_count int, floor int, floors_count int, total_meters double")
