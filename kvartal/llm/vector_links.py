@@ -2,14 +2,16 @@
 
 Vectors lie in inverted lists around coarse centroids, as codes: for each
 subspace, the codeword nearest to what is left of the vector after its
-centroid. A query looks into several lists. There, a table of distances from
-the query to all codewords gives its distance to each coded vector by
-look-ups; with the known coding error, that rules out vectors without missing
-one. The rest are compared by exact cosine in double precision.
-
-Equal vectors are searched once. Lists that hold many vectors, or that many
-queries look into, are cut into blocks, so a task only ever holds two blocks.
-A block pair returns counts and a spanning label per vector, never its pairs.
+centroid. A query looks into every list that can hold a linked vector. There,
+its distance to each coded vector, with the known coding error, rules out
+vectors without missing one. The rest are compared by exact cosine in double
+precision.
+
+Equal vectors are searched once, and so is each pair. Lists lie together on
+shelves, so that a query travels once for many lists. Shelves that hold many
+vectors, or that many queries look into, are cut into blocks, so a task only
+ever holds two blocks. A block pair returns counts and a spanning label per
+vector, never its pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from kvartal.session import run_folder
 
 COSINE = 0.9
 SAMPLE = 16_384
-PROBES = 16
 LIST_SIZE = 256
 MAX_LISTS = 4_096
 SUBSPACES = 8
@@ -75,35 +76,49 @@ def fit(sample: np.ndarray, lists: int) -> Quantiser:
     return Quantiser(centroids, words)
 
 
-def encode(x: np.ndarray, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(list, codes, coding error, lists to probe) of unit vectors; -1 fills up the probes.
+def lists_in_reach(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's own list, and a matrix of the lists that can hold vectors linked with it.
 
-    Of the nearest ``PROBES`` lists, those are left out that lie so far beyond the
-    border between the centroids that they can't hold a linked vector.
+    Left out are only lists so far beyond the border between the two centroids
+    that no linked vector can lie there.
     """
-    centroids, words = quantiser
     distance = squared_distances(x, centroids)
     own = distance.argmin(1)
-    rest = x - centroids[own]
-    codes = np.column_stack([squared_distances(part, words[i, :, : part.shape[1]]).argmin(1) for i, part in enumerate(_split(rest))])
-    coded = np.column_stack([words[i, codes[:, i], : part.shape[1]] for i, part in enumerate(_split(rest))])
-    near = np.argsort(distance, axis=1)[:, :PROBES]
-    apart = np.sqrt(squared_distances(centroids, centroids))[own[:, None], near]
-    beyond = np.take_along_axis(distance, near, 1) - distance[np.arange(len(x)), own][:, None]
-    probes = np.where(beyond <= 2 * apart * np.sqrt(2 - 2 * COSINE) + 1e-9, near, -1)
-    return own, codes.astype(np.uint8), np.linalg.norm(rest - coded, axis=1), probes
-
-
-def link_block(queries: np.ndarray, members: np.ndarray, codes: np.ndarray, errors: np.ndarray, centroid: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Matrix of the pairs (query, member) with a cosine of at least ``COSINE``."""
+    apart = np.sqrt(squared_distances(centroids, centroids))[own]
+    return own, distance - distance[np.arange(len(x)), own][:, None] <= 2 * apart * np.sqrt(2 - 2 * COSINE) + 1e-6
+
+
+def encode(x: np.ndarray, own: np.ndarray, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, coding error) of unit vectors in the lists ``own``."""
+    rest = x - quantiser.centroids[own]
+    codes = np.column_stack([squared_distances(part, quantiser.codewords[i, :, : part.shape[1]]).argmin(1) for i, part in enumerate(_split(rest))])
+    return codes.astype(np.uint8), np.linalg.norm(x - decode(own, codes, quantiser), axis=1)
+
+
+def decode(own: np.ndarray, codes: np.ndarray, quantiser: Quantiser) -> np.ndarray:
+    """The vectors that codes in the lists ``own`` stand for."""
+    widths = [part.shape[1] for part in _split(quantiser.centroids)]
+    return quantiser.centroids[own] + np.column_stack([quantiser.codewords[i, codes[:, i], :width] for i, width in enumerate(widths)])
+
+
+def shelve(sizes: np.ndarray) -> np.ndarray:
+    """The shelf of each list; lists share one as long as it holds well under ``BLOCK`` vectors."""
+    shelves, shelf, held = np.zeros(len(sizes), np.int64), 0, 0.0
+    for i, size in enumerate(sizes.tolist()):
+        if held and held + size > 0.8 * BLOCK:
+            shelf, held = shelf + 1, 0.0
+        shelves[i], held = shelf, held + size
+    return shelves
+
+
+def link_block(queries: np.ndarray, members: np.ndarray, coded: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """Matrix of the pairs (query, member) with a cosine of at least ``COSINE``; ``coded`` has the members as decoded."""
     linked = np.zeros((len(queries), len(members)), bool)
-    reach = (np.sqrt(2 - 2 * COSINE) + errors + 1e-6) ** 2
+    reach = ((np.sqrt(2 - 2 * COSINE) + errors) ** 2 + 1e-4).astype(np.float32)  # more than single precision is off by
+    coded = coded.astype(np.float32)
     for at in range(0, len(queries), 128):
         q = queries[at : at + 128]
-        distance = np.zeros((len(q), len(members)), np.float32)
-        for i, part in enumerate(_split(q - centroid)):
-            distance += squared_distances(part, words[i, :, : part.shape[1]]).astype(np.float32)[:, codes[:, i]]
-        may = distance <= reach
+        may = squared_distances(q.astype(np.float32), coded) <= reach
         column = np.flatnonzero(may.any(0))
         linked[at : at + 128, column] = may[:, column] & (q @ members[column].T >= COSINE)
     return linked
@@ -129,8 +144,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     another length than most link with nothing.
 
     The quantiser is fitted on at most ``SAMPLE`` vectors. Every vector is indexed
-    and searched. Links are missed only where a vector lies outside the ``PROBES``
-    lists nearest to its partner, in both directions.
+    and searched, and no link is missed.
     """
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "vector_links")
     vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -145,23 +159,28 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = _unit(pa.array([r.embedding for r in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").collect()]))
     quantiser = fit(sample, int(min(MAX_LISTS, max(1, len(sample) // 16), -(-n // LIST_SIZE))))
+    shelves = shelve(np.bincount(squared_distances(sample, quantiser.centroids).argmin(1), minlength=len(quantiser.centroids)) * (n / len(sample)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 x = _unit(part.column(0))
-                own, codes, error, probes = encode(x, quantiser)
-                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(own), pa.array([v.tobytes() for v in x]), pa.array([c.tobytes() for c in codes]), pa.array(error), pa.array([p[p >= 0] for p in probes], pa.list_(pa.int64()))], ["id", "copies", "list", "vector", "codes", "error", "probes"])
-
-    distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, list bigint, vector binary, codes binary, error double, probes array<bigint>").write.parquet(f"{folder}/index")
+                own, reach = lists_in_reach(x, quantiser.centroids)
+                codes, error = encode(x, own, quantiser)
+                home = shelves[own]
+                # a pair on two shelves is found from the lower one
+                probes = [np.unique(shelves[lists & (shelves >= shelf)]) for lists, shelf in zip(reach, home, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(home), pa.array(own), pa.array([v.tobytes() for v in x]), pa.array([c.tobytes() for c in codes]), pa.array(error), pa.array(probes, pa.list_(pa.int64()))], ["id", "copies", "shelf", "list", "vector", "codes", "error", "probes"])
+
+    distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, shelf bigint, list bigint, vector binary, codes binary, error double, probes array<bigint>").write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
-    queries = spark.read.parquet(f"{folder}/index").select("id", "vector", F.explode("probes").alias("list"))
+    queries = spark.read.parquet(f"{folder}/index").select("id", "copies", F.col("shelf").alias("home"), "vector", F.explode("probes").alias("shelf"))
     count = F.ceil(F.count("*") / BLOCK)
-    searched = indexed.select(F.explode("probes").alias("list")).groupBy("list").agg(count.alias("q"))
-    sizes = F.broadcast(indexed.groupBy("list").agg(count.alias("m")).join(searched, "list"))  # a row for each list
-    left = queries.join(sizes, "list").select("list", block_of("id", "q").alias("i"), every_block("m").alias("j"), "id", "vector")
-    right = indexed.join(sizes, "list").select("list", every_block("q").alias("i"), block_of("id", "m").alias("j"), "id", "copies", "vector", "codes", "error")
+    searched = indexed.select(F.explode("probes").alias("shelf")).groupBy("shelf").agg(count.alias("q"))
+    sizes = F.broadcast(indexed.groupBy("shelf").agg(count.alias("m")).join(searched, "shelf"))  # a row for each shelf
+    left = queries.join(sizes, "shelf").select("shelf", block_of("id", "q").alias("i"), every_block("m").alias("j"), "id", "copies", "home", "vector")
+    right = indexed.join(sizes, "shelf").select("shelf", every_block("q").alias("i"), block_of("id", "m").alias("j"), "id", "copies", "list", "vector", "codes", "error")
     out = ["id", "n", "label"]
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -169,15 +188,17 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
             return pa.table([pa.array([], pa.int64())] * 3, out)
         x, y = _matrix(a["vector"], float), _matrix(b["vector"], float)
         ids, others = np.array(a["id"], np.int64), np.array(b["id"], np.int64)
-        own = a["list"][0].as_py()
-        linked = link_block(x, y, _matrix(b["codes"], np.uint8), np.array(b["error"], float), quantiser.centroids[own], quantiser.codewords)
+        coded = decode(np.array(b["list"], np.int64), _matrix(b["codes"], np.uint8), quantiser)
+        linked = link_block(x, y, coded, np.array(b["error"], float))
         linked &= ids[:, None] != others
         n = linked @ np.array(b["copies"], np.int64)
+        away = np.array(a["home"], np.int64) != b["shelf"][0].as_py()  # these pairs aren't searched from the other side
+        n_others = np.where(away, np.array(a["copies"], np.int64), 0) @ linked
         low, low_others = spanning_labels(linked, ids, others)
-        some, moved = n > 0, low_others != others
-        return pa.table([pa.array(np.r_[ids[some], others[moved]]), pa.array(np.r_[n[some], np.zeros(moved.sum(), np.int64)]), pa.array(np.r_[low[some], low_others[moved]])], out)
+        some, moved = n > 0, (n_others > 0) | (low_others != others)
+        return pa.table([pa.array(np.r_[ids[some], others[moved]]), pa.array(np.r_[n[some], n_others[moved]]), pa.array(np.r_[low[some], low_others[moved]])], out)
 
-    keys = ["list", "i", "j"]
+    keys = ["shelf", "i", "j"]
     left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "id bigint, n bigint, label bigint").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("label").alias("b")), f"{folder}/groups")

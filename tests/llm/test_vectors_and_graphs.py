@@ -26,13 +26,20 @@ def test_vector_links_match_all_pairs(spark):
     odd = [None, [], [0.0] * 24, [None, *[1.0] * 23], [float("nan")] * 24, [float("inf"), *[0.0] * 23], [1.0, 2.0]]
     rows = [*((i, v.tolist()) for i, v in enumerate(x)), *((600 + i, v) for i, v in enumerate(odd))]
     got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
-    assert got.n_links[:600].sum() >= 0.98 * linked.sum() > 0
-    assert (got.n_links[:600].to_numpy() <= linked.sum(1)).all()
-    assert (got.component_id[:600].to_numpy() == _groups(600, np.argwhere(linked).tolist())).mean() > 0.98
+    assert linked.any() and (got.n_links[:600].to_numpy() == linked.sum(1)).all()
+    assert got.component_id[:600].tolist() == _groups(600, np.argwhere(linked).tolist())
     assert (got.n_links[600:] == 0).all() and got.kept[600:].all() and len(got) == 607
     assert link_vectors(spark.createDataFrame(rows[600:], "vec_id bigint, embedding array<double>")).where("n_links = 0").count() == 7
 
 
+def test_a_large_group_of_near_copies_is_linked_throughout(spark):
+    r = np.random.default_rng(4)
+    near = np.eye(16)[0] + 0.03 * r.normal(size=(10_500, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.r_[near, r.normal(size=(500, 16)) - 3 * np.eye(16)[0]])]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).where("vec_id < 10500").toPandas()
+    assert (got.n_links == 10_499).all() and (got.component_id == 0).all() and got.kept.sum() == 1
+
+
 def test_components_of_chains_and_stars(spark, scratch):
     r = random.Random(3)
     pairs = [(r.randrange(200), r.randrange(200)) for _ in range(120)] + [(i, i + 1) for i in range(200, 260)] + [(299, i) for i in range(270, 299)]
