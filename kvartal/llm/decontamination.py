@@ -1,7 +1,7 @@
 """Finds benchmark items inside documents by SimHash.
 
 Windows as long as a benchmark item get a SimHash fingerprint of their
-weighted five-word shingles. An index over blocks of fingerprint bits finds
+five-word shingles, weighted by how often they occur in the window. An index over blocks of fingerprint bits finds
 the items within a Hamming radius: two fingerprints that differ in at most
 ``RADIUS`` bits differ in at most ``FLIPS`` bits in one of the blocks, so none
 is missed. The exact weighted similarity then decides.
@@ -48,7 +48,6 @@ class Index(NamedTuple):
 
     items: Items
     known: np.ndarray  # distinct shingles, ascending
-    weights: np.ndarray  # of the known shingles
     places: np.ndarray  # of the items' shingles, ordered by hash
     first: np.ndarray  # where each known shingle's places begin (one entry more)
     marks: np.ndarray  # fingerprint of each item
@@ -67,22 +66,20 @@ def read_items(ids: list, texts: list[str | None]) -> Items:
     return Items(np.concatenate(found_ids), np.concatenate(found), np.r_[0, np.cumsum(np.concatenate(lengths))].astype(np.int64))
 
 
-def fingerprints(hashes: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of consecutive runs of weighted shingles; ``start`` has the first of each run."""
+def fingerprints(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """64-bit SimHash of consecutive runs of shingles; ``start`` has the first of each run."""
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.add.reduceat((2.0 * bits - 1) * weights[:, None], start, axis=0)
+    sums = np.add.reduceat(2.0 * bits - 1, start, axis=0)
     return np.packbits(sums > 0, axis=1, bitorder="little").view("<u8").ravel()
 
 
 def build_index(items: Items) -> Index:
-    """A shingle that several items share weighs less: one over the number of its places."""
     places = np.argsort(items.shingles, kind="stable")
-    known, first, count = np.unique(items.shingles[places], return_index=True, return_counts=True)
-    weights = 1.0 / count
+    known, first = np.unique(items.shingles[places], return_index=True)
     table = np.zeros(1 << 22, bool)
     table[(known & _U((1 << 22) - 1)).astype(np.int64)] = True
-    marks = fingerprints(items.shingles, weights[np.searchsorted(known, items.shingles)], items.start[:-1])
-    return Index(items, known, weights, places, np.r_[first, len(places)], marks, table)
+    marks = fingerprints(items.shingles, items.start[:-1])
+    return Index(items, known, places, np.r_[first, len(places)], marks, table)
 
 
 def within_radius(marks: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,13 +103,11 @@ def within_radius(marks: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) if found else np.zeros(0, np.int64) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def _similarity(window: np.ndarray, item: np.ndarray, index: Index) -> float:
-    """Weighted Jaccard similarity of two runs of shingles; a shingle unknown to the benchmark weighs 1."""
+def _similarity(window: np.ndarray, item: np.ndarray) -> float:
+    """Jaccard similarity of two runs of shingles, weighted by their counts."""
     values, at = np.unique(np.r_[window, item], return_inverse=True)
-    place = np.minimum(np.searchsorted(index.known, values), len(index.known) - 1)
-    weight = np.where(index.known[place] == values, index.weights[place], 1.0)
     a, b = np.bincount(at[: len(window)], minlength=len(values)), np.bincount(at[len(window) :], minlength=len(values))
-    return float((np.minimum(a, b) * weight).sum() / (np.maximum(a, b) * weight).sum())
+    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
 def match_texts(hashes: np.ndarray, text: np.ndarray, index: Index, least: float) -> list[tuple[int, int, float, int, int]]:
@@ -136,12 +131,10 @@ def match_texts(hashes: np.ndarray, text: np.ndarray, index: Index, least: float
     length = windows[:, 1] - windows[:, 0]
     start = np.cumsum(length) - length
     inside = np.repeat(windows[:, 0] - start, length) + np.arange(length.sum())
-    place = np.minimum(np.searchsorted(index.known, hashes[inside]), len(index.known) - 1)
-    weight = np.where(index.known[place] == hashes[inside], index.weights[place], 1.0)
     best: dict[tuple[int, int], tuple] = {}
-    for w, i in zip(*(x.tolist() for x in within_radius(fingerprints(hashes[inside], weight, start), index.marks)), strict=True):
+    for w, i in zip(*(x.tolist() for x in within_radius(fingerprints(hashes[inside], start), index.marks)), strict=True):
         a, b = windows[w].tolist()
-        similar = _similarity(hashes[a:b], index.items.shingles[index.items.start[i] : index.items.start[i + 1]], index)
+        similar = _similarity(hashes[a:b], index.items.shingles[index.items.start[i] : index.items.start[i + 1]])
         key = int(text[a]), i
         if similar >= least and similar > best.get(key, (0,))[0]:
             best[key] = similar, a, b - a

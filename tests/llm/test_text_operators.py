@@ -175,6 +175,14 @@ def test_benchmark_items_are_found_where_they_lie(spark, docs, empty):
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == decontamination.find_items(empty, benchmark).count() == 0
 
 
+def test_an_edited_passage_of_a_repeated_item_is_found(spark):
+    words = prose(70, 59).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words))], "item_id bigint, text string")
+    edited = " ".join([*words[:30], "changed", *words[31:]])
+    found = decontamination.find_items(spark.createDataFrame([(0, f"{prose(71, 50)} {edited} {prose(72, 50)}")], "doc_id bigint, text string"), benchmark).collect()
+    assert {r.item_id: r.similarity for r in found} == {1: pytest.approx(50 / 60), 2: pytest.approx(50 / 60)}
+
+
 def test_hamming_index_misses_none():
     r = np.random.default_rng(3)
     a, b = (r.integers(0, 2**63, 300, dtype=np.uint64) for _ in range(2))
