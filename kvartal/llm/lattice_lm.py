@@ -252,9 +252,8 @@ def score_words(words: DataFrame, pieces: Pieces, corpus: Corpus) -> DataFrame:
                 n = count[block.first : block.first + len(block.offsets) - 1]
                 spelled = forward(build_lattice(block, pieces), pieces.score, block.offsets)[len(block.data) :]
                 own = next(blocks(_as_text(batch.column(1).slice(block.first, len(n))), len(block.data) + 1))
-                h = hash_words(own, SPACED)
-                first = np.searchsorted(h.text, np.arange(len(n)))  # a very long word is hashed in parts
-                yield pa.RecordBatch.from_arrays([pa.array(h.hash[first].view(np.int64)), pa.array(n), pa.array(corpus.base(n)), pa.array(corpus.model(n, spelled))], ["hash", "n", "base", "model"])
+                h = hash_words(own, SPACED).hash
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n), pa.array(corpus.base(n)), pa.array(corpus.model(n, spelled))], ["hash", "n", "base", "model"])
 
     return _spelled(words).mapInArrow(score, "hash bigint, n bigint, base double, model double")
 

@@ -107,8 +107,8 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray, inside: np.ndarray) -> tup
 def hash_words(block: Block, inside: np.ndarray = ALNUM) -> Words:
     """Hash each word, ignoring the case of A to Z. ``inside`` tells which bytes belong to words.
 
-    A word never spans two texts. One that is longer than ``BLOCK`` bytes is
-    hashed in parts.
+    A word never spans two texts. Long texts are hashed in pieces of about
+    ``BLOCK`` bytes that end between words, so a word of any length has one hash.
     """
     data, offsets = block.data, block.offsets
     parts, at = [], 0
@@ -116,7 +116,11 @@ def hash_words(block: Block, inside: np.ndarray = ALNUM) -> Words:
         to = min(at + BLOCK, len(data))
         if to < len(data):
             outside = np.flatnonzero(~inside[data[at:to]])
-            to = at + int(outside[-1]) + 1 if len(outside) else to
+            if len(outside):
+                to = at + int(outside[-1]) + 1
+            while not len(outside) and to < len(data):  # one word fills the piece: go on to its end
+                outside = np.flatnonzero(~inside[data[to : to + BLOCK]])
+                to = to + int(outside[0]) if len(outside) else min(to + BLOCK, len(data))
         h, s, e = _hash_piece(data[at:to], offsets - at, inside)
         parts.append((h, s + at, e + at))
         at = to

@@ -7,11 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kvartal.llm import chat_format, decontamination, encoding, lattice_lm, line_dedup, line_quality, main_text, near_duplicates, packing, token_shards
+from kvartal.llm import chat_format, decontamination, encoding, lattice_lm, line_dedup, line_quality, main_text, near_duplicates, packing, token_shards, words
 
 WORDS = "ra tol mek sun vira dono pelt ost arun keld mira tova lusk bren halo quim".split()
 SCHEMA = "doc_id bigint, text string, score string, ids int, bands string"
@@ -192,6 +193,14 @@ def test_hamming_index_misses_none():
     assert set(found) == want and len(found) == len(want)
 
 
+def test_a_word_of_any_length_is_hashed_once():
+    long = "".join(random.Random(8).choices("abcdef", k=5 * words.BLOCK // 2))
+    for text in (f"one {long} two {long}", long, f"{long} {long}\n"):
+        found = words.hash_words(next(words.blocks(pa.array([text]))), words.SPACED)
+        assert [text[a:b] for a, b in zip(found.start, found.end, strict=True)] == text.split()
+        assert len(set(found.hash.tolist())) == len(set(text.split()))
+
+
 def test_lattice_scores(spark, odd_texts, docs, empty):
     made = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     scored = {r.doc_id: r for r in lattice_lm.score_documents(made).collect()}
