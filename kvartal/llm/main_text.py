@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|textarea|title|iframe|svg|math|canvas|object|audio|video"
+RAW = "script|style|noscript|template|textarea|title|iframe|svg|canvas|object|audio|video"
 #: Elements for a site's furniture.
 FURNITURE = set("head nav header footer aside form menu dialog select button fieldset".split())
 #: Words in class, id or role that mark such elements.
@@ -39,6 +39,8 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that hold an article's text itself; inside one, their names never make them furniture.
+TEXT = set("a abbr b cite code em h1 h2 h3 h4 h5 h6 i p pre q s small span strong sub sup u".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 MARKUP = re.compile(
@@ -46,7 +48,7 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<about>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z|(?=<))",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 def _is_furniture(name: str, about: str, in_article: bool) -> bool:
@@ -54,8 +56,11 @@ def _is_furniture(name: str, about: str, in_article: bool) -> bool:
         return not (name == "header" and in_article)  # an article's own header holds its title
     if not about or name in ("body", "html", *ARTICLE):
         return False
-    words = re.split(r"[^a-z]+", " ".join("".join(m) for m in NAMES.findall(about)).lower())
-    return not MARKS.isdisjoint(words)
+    if in_article and name in TEXT:
+        return False
+    names = " ".join("".join(value) for key, *value in ATTRIBUTE.findall(about) if key.lower() in ("class", "id", "role")).lower()
+    # an article's own parts may have such words in their names: related-work, share-price
+    return not MARKS.isdisjoint(names.split() if in_article else re.split(r"[^a-z]+", names))
 
 
 def page_lines(page: str) -> tuple[list[str], bool]:

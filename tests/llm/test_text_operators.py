@@ -239,3 +239,9 @@ def test_main_text_by_structure_and_by_comparison(spark):
 def test_crc32_of_ids_is_that_of_their_bytes(docs, expected_ids):
     got = dict(packing.add_ids_crc32(encoding.encode_documents(docs)).collect())
     assert got == {i: zlib.crc32(x.tobytes()) for i, x in enumerate(expected_ids)}
+
+
+def test_an_article_keeps_parts_whose_names_resemble_furniture():
+    parts = ['<h2 id="search">Search</h2>', '<section id="related-work">Related work</section>', '<p class="share-price">Price</p>', '<p><a href="/page?id=comments">Link</a></p>', '<div data-id="menu">Data</div>', "<p><math><mi>x</mi></math></p>"]
+    page = f'<article>{"".join(parts)}<div class="box comments">no</div><ul role=navigation><li>no</ul></article>'
+    assert main_text.page_lines(page) == (["Search", "Related work", "Price", "Link", "Data", "x"], True)
