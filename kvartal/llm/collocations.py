@@ -31,7 +31,7 @@ TOP = 2000
 #: A phrase goes if a longer one that holds it has at least 80 % of its occurrences.
 ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
-HELD = 4_000_000  # fingerprints that a task gathers before it sends them out
+HELD = 1_000_000  # fingerprints that a task gathers before it sends them out
 
 BREAKS = np.zeros(256, bool)
 BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
