@@ -24,8 +24,7 @@ BLOCK_WORDS = 1024
 RANGES = 1 << 12  # of a source's random order
 SLOT_RANGE = 1 << 16
 CELLS = 1 << 12  # of the line from 0 to 1, to find a point's source by an equal join
-CIRCLE = 1 << 40  # points are whole multiples of its inverse
-STEP = round(CIRCLE * (5**0.5 - 1) / 2) | 1
+STEP = (5**0.5 - 1) / 2  # the golden ratio without its whole part
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -72,14 +71,11 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     """
     wanted = targets.where("target > 0").select("number", "target")
     whole, order = Window.partitionBy(F.lit(0)), Window.orderBy("number")
-    to = F.round(F.sum("target").over(order) / F.sum("target").over(whole) * CIRCLE).cast("bigint")
-    shares = wanted.select("number", to.alias("to")).withColumn("from", F.lag("to", 1, 0).over(order))
-    width = CIRCLE // CELLS
-    shares = shares.withColumn("cell", F.explode(F.sequence(F.expr(f"`from` div {width}"), F.expr(f"`to` div {width}"))))
-    # The product is taken in two parts, so that it stays below 2**63.
-    high, low = F.expr("id div 1048576"), F.col("id") % (1 << 20)
-    point = (high * STEP % (1 << 20) * (1 << 20) + low * STEP) % CIRCLE
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("position"), point.alias("point")).withColumn("cell", F.expr(f"point div {width}"))
+    shares = wanted.select("number", (F.sum("target").over(order) / F.sum("target").over(whole)).alias("to"))
+    shares = shares.withColumn("from", F.lag("to", 1, 0.0).over(order))
+    shares = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") * CELLS), F.floor(F.col("to") * CELLS))))
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("position"), (F.col("id") * STEP % 1.0).alias("point"))
+    points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
     hit = points.join(shares, "cell").where("point >= `from` and point < `to`").select("position", "number")
     missed = wanted.join(hit.select("number").distinct(), "number", "left_anti")
     late = missed.select((F.row_number().over(order) - 1 + slots).cast("bigint").alias("position"), "number")
