@@ -1,8 +1,9 @@
 """Jobs that keep the keyed raw and processed listing tables up to date.
 
-Each job reads the current tables, computes the new ones with the keyed
-merges of ``kvartal.operators.merge`` and commits them as new versions (see
-``kvartal.sources.tables``); the folder being read is never overwritten.
+Jobs that load the files of given days store only what these files change and
+merge it on reading (see ``kvartal.sources.loads``). Jobs that merge all landed rows at
+once write whole tables as new versions (see ``kvartal.sources.tables``). A
+folder being read is never overwritten.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from kvartal import session as sess
 from kvartal.functions import listing as L
 from kvartal.operators import merge as M
 from kvartal.sources import landing
+from kvartal.sources import loads as LD
 from kvartal.sources import tables as TB
 
 log = logging.getLogger(__name__)
@@ -114,31 +116,22 @@ def latest_landing_day(spark: SparkSession, tables_dir: str) -> _dt.date:
     return day
 
 
-def _day_rows(spark: SparkSession, tables_dir: str, days: DataFrame, segments: list[str]) -> DataFrame:
-    """Landed rows of files that landed on the given days with the given segments."""
-    files = landed_files(spark, tables_dir).join(days, "landed_day").where(F.col("segment").isin(segments))
-    rows = landing.conform_landed(
-        landing.read_table(spark, tables_dir, "listing_rows"), keep=("source_file", "line_no")
-    ).withColumn(S.KEY, L.listing_id("url"))
-    return rows.join(files.withColumnRenamed("path", "source_file"), "source_file")
-
-
-def _daily_order() -> Column:
-    return F.struct("landed_day", "segment", "landed_at", "source_file", "line_no")
+def load_days(spark: SparkSession, tables_dir: str, tables: LD.Tables, days: DataFrame, load_date: Column, by_segment: bool = False) -> LD.Tables:
+    """Apply all files of segments 1 to 3 that landed on the given days and aren't in the tables yet.
 
+    Files go by landing day, segment, arrival time and path, whenever they are applied. Each day is a load step.
+    """
+    files = landed_files(spark, tables_dir).join(days, "landed_day").where(F.col("segment").isin(S.DAILY_SEGMENTS))
+    rows = landing.conform_landed(landing.read_table(spark, tables_dir, "listing_rows"), keep=("source_file", "line_no"))
+    rows = rows.withColumn(S.KEY, L.listing_id("url")).join(files.withColumnRenamed("path", "source_file"), "source_file")
+    day = F.date_format("landed_day", "yyyy-MM-dd")
+    order = M.step_key(day, F.col("segment"), M.sortable_time(F.col("landed_at")), F.col("source_file"))
+    return LD.load_files(tables, rows, order, day, load_date, F.col("segment") if by_segment else None)
 
-def _load_day_segments(
-    spark: SparkSession, raw: DataFrame, rows: DataFrame, load_ts: _dt.datetime, root: str, segments: list[str]
-) -> DataFrame:
-    """Apply a day's rows segment by segment, committing the raw table after each one.
 
-    A segment of a load time that was committed before is not applied again.
-    """
-    for seg in segments:
-        batch = M.prepare_batch(rows.where(F.col("segment") == seg), F.lit("0"), _daily_order(), F.lit(load_ts))
-        path = TB.commit_load(M.upsert_raw(raw, batch), root, f"{load_ts:%Y%m%dT%H%M%S}-segment-{seg}")
-        raw = spark.read.parquet(path)
-    return raw
+def _daily_tables(spark: SparkSession, tables_dir: str, out_dir: str, processed: bool) -> LD.Tables:
+    LD.create(spark, out_dir, _store(spark, tables_dir), _processed(spark, tables_dir) if processed else None)
+    return LD.open_tables(spark, out_dir)
 
 
 def load_daily_listing_batch(
@@ -151,17 +144,16 @@ def load_daily_listing_batch(
     """Upsert one landing day's rows of segments 1 to 3 into the raw table; returns the raw table.
 
     ``run_date`` defaults to the newest landing day and ``load_ts`` to that
-    day at 00:00. The raw table is committed once per segment.
+    day at 00:00. The day's rows are read once and each segment is committed on its
+    own. A later run with the same ``out_dir`` adds the files that have landed since.
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "load_daily_listing_batch")
     run_date = run_date or latest_landing_day(spark, tables_dir)
     load_ts = load_ts or _dt.datetime.combine(run_date, _dt.time())
     days = spark.createDataFrame([(run_date,)], "landed_day date")
-    rows = _day_rows(spark, tables_dir, days, S.DAILY_SEGMENTS)
-    root = f"{out_dir}/raw"
-    TB.create_if_absent(spark, root, S.RAW_TABLE_SCHEMA, _store(spark, tables_dir))
-    return _load_day_segments(spark, TB.read_latest(spark, root), rows, load_ts, root, S.DAILY_SEGMENTS)
+    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, False), days, F.lit(load_ts), by_segment=True)
+    return LD.read_raw(LD.compact(tables))
 
 
 def daily_refresh_and_retrain(
@@ -184,15 +176,9 @@ def daily_refresh_and_retrain(
     out_dir = out_dir or sess.run_folder(spark, "daily_refresh_and_retrain")
     run_date = run_date or latest_landing_day(spark, tables_dir)
     load_ts = load_ts or _dt.datetime.combine(run_date, _dt.time())
-    raw_root, proc_root = f"{out_dir}/raw", f"{out_dir}/processed"
-    TB.create_if_absent(spark, raw_root, S.RAW_TABLE_SCHEMA, _store(spark, tables_dir))
-    TB.create_if_absent(spark, proc_root, S.PROCESSED_TABLE_SCHEMA, _processed(spark, tables_dir))
     days = spark.createDataFrame([(run_date,)], "landed_day date")
-    rows = _day_rows(spark, tables_dir, days, S.DAILY_SEGMENTS)
-    raw = _load_day_segments(spark, TB.read_latest(spark, raw_root), rows, load_ts, raw_root, S.DAILY_SEGMENTS)
-    refreshed = M.refresh_processed(raw, TB.read_latest(spark, proc_root))
-    path = TB.commit(refreshed, proc_root, TB.next_version(spark, proc_root, "refreshed"))
-    processed = spark.read.parquet(path)
+    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, True), days, F.lit(load_ts), by_segment=True)
+    processed = LD.read_processed(LD.compact(LD.refresh(tables)))
     modelling.train_from_table(spark, processed, f"{out_dir}/models", style="second")
     return processed
 
@@ -200,42 +186,23 @@ def daily_refresh_and_retrain(
 def replay_daily_batches(
     spark: SparkSession, tables_dir: str, days_per_unit: int = 31, out_dir: str | None = None
 ) -> DataFrame:
-    """Backfill every landing day in order as a daily load of segments 1 to 3.
+    """Backfill every landing day in order as a daily load of segments 1 to 3; returns the processed table.
 
-    Days are applied in work units of ``days_per_unit`` days; the result
-    equals applying them one by one (the processed table is refreshed after
-    every day, as ``merge.apply_steps`` accounts for). Both tables are
-    committed after each unit together with a progress marker, so a rerun
-    with the same ``out_dir`` resumes after the last finished unit.
+    ``days_per_unit`` days are loaded by one Spark job, which writes each day's changes
+    to both tables under that day, as a load of the day alone would. ``loads.read_raw`` and
+    ``loads.read_processed`` give the tables as they were after any day. A rerun with the same
+    ``out_dir`` goes on after the last finished unit and adds files that have come since for any day.
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "replay_daily_batches")
-    raw_root, proc_root, done_root = f"{out_dir}/raw", f"{out_dir}/processed", f"{out_dir}/progress"
-    TB.create_if_absent(spark, raw_root, S.RAW_TABLE_SCHEMA, _store(spark, tables_dir))
-    TB.create_if_absent(spark, proc_root, S.PROCESSED_TABLE_SCHEMA, _processed(spark, tables_dir))
-    days = [r[0] for r in landed_files(spark, tables_dir).select("landed_day").distinct().orderBy("landed_day").collect()]
-    units = [days[i : i + days_per_unit] for i in range(0, len(days), days_per_unit)]
-    for u, unit in enumerate(units, start=1):
-        marker = f"{done_root}/unit-{u:06d}"
-        if TB.exists(spark, f"{marker}/_SUCCESS"):
-            continue
-        unit_days = spark.createDataFrame([(d,) for d in unit], "landed_day date")
-        rows = _day_rows(spark, tables_dir, unit_days, S.DAILY_SEGMENTS)
-        day_text = F.date_format("landed_day", "yyyy-MM-dd")
-        batch = M.prepare_batch(rows, day_text, _daily_order(), F.to_timestamp_ntz(day_text))
-        version = TB.version_name(u, f"through-{unit[-1].isoformat()}")
-        M.commit_steps(
-            TB.read_before(spark, raw_root, u),
-            TB.read_before(spark, proc_root, u),
-            batch,
-            unit[0].isoformat(),
-            f"{out_dir}/stage/unit-{u:06d}",
-            f"{raw_root}/{version}",
-            f"{proc_root}/{version}",
-        )
-        TB.write_once(spark.createDataFrame([(u, unit[-1])], "unit int, last_day date"), marker)
-        log.info("replayed days up to %s", unit[-1])
-    return TB.read_latest(spark, proc_root)
+    tables = _daily_tables(spark, tables_dir, out_dir, True)
+    files = landed_files(spark, tables_dir).where(F.col("segment").isin(S.DAILY_SEGMENTS))
+    days = [r[0] for r in files.select("landed_day").distinct().orderBy("landed_day").collect()]
+    for at in range(0, len(days), days_per_unit):
+        unit = spark.createDataFrame([(d,) for d in days[at : at + days_per_unit]], "landed_day date")
+        tables = LD.refresh(load_days(spark, tables_dir, tables, unit, F.col("landed_day").cast("timestamp_ntz")))
+        log.info("replayed days up to %s", days[min(at + days_per_unit, len(days)) - 1])
+    return LD.read_processed(LD.compact(tables))
 
 
 def create_listing_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

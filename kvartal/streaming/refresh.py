@@ -1,22 +1,16 @@
 """Folding newly landed snapshot files into the keyed tables as they arrive.
 
-The stream only stores what arrives, one folder per micro-batch. Once it has
-caught up, all files that came are applied in landing order (ties by path) as
-separate load steps with ``merge.apply_steps``, which gives the same tables as
-applying one file at a time. How files were cut into micro-batches therefore
-can't matter.
-
-A version of the tables is numbered by the arrivals it covers and remembers
-the last file it applied. Should more rows come for a file that was applied
-before, or a file that landed before it, work starts again from the newest
-version that isn't affected. Rows that are delivered again change nothing.
+The stream stores what arrives, one folder per micro-batch. Then all files are applied that
+have a landing time and aren't in the tables yet, each as a load step of its own in landing
+order (ties by path). A file counts as new when it is registered, or when more of its lines
+come, however long ago the others arrived; ``kvartal.sources.loads`` merges it where it
+belongs. How files were cut into micro-batches, stops and late files therefore can't matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kvartal import schemas as S
 from kvartal import session as sess
@@ -25,59 +19,24 @@ from kvartal.operators import merge as M
 from kvartal.plans.modelling import train_from_table
 from kvartal.plans.tables import _processed, _store, landed_files
 from kvartal.sources import landing
+from kvartal.sources import loads as LD
 from kvartal.sources import tables as TB
 from kvartal.streaming.common import configure_streaming, stream_table
 
-ARRIVED_SCHEMA = T.StructType([*S.LANDED_ROWS_SCHEMA.fields, T.StructField("arrival", T.IntegerType())])
-CREATED = Row(version="v00000000-created", arrivals=0, last_step="")
-
-
-def _read_versions(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
-    """The rows of all complete versions below ``root``."""
-    paths = [f"{root}/{v}" for v in TB.committed_versions(spark, root)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def _is_outdated(version: Row, arrived: DataFrame) -> bool:
-    """Whether rows came after a version that belong to the files it had applied, or between them."""
-    line = ["source_file", "line_no"]
-    known = arrived.where(F.col("arrival") < version.arrivals).select(*line)
-    late = arrived.where((F.col("arrival") >= version.arrivals) & (F.col("_step") <= version.last_step)).select(*line)
-    return not late.join(known, line, "left_anti").isEmpty()
-
 
 def apply_arrivals(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     """Bring the tables below ``out_dir`` up to date with all arrivals; returns the processed table.
 
-    ``files`` has the path and ``landed_at`` of each landed file; rows of other files are left out.
+    ``files`` has the path and ``landed_at`` of each landed file; rows of other files wait for theirs.
     """
-    raw_root, proc_root, progress_root = f"{out_dir}/raw", f"{out_dir}/processed", f"{out_dir}/progress"
-    stored = _read_versions(spark, f"{out_dir}/arrived", ARRIVED_SCHEMA)
-    arrived = stored.join(files.select(F.col("path").alias("source_file"), "landed_at"), "source_file").withColumn(
-        "_step", M.step_key(M.sortable_time(F.col("landed_at")), F.col("source_file"))
-    )
-    done = _read_versions(spark, progress_root, "version string, arrivals int, last_step string").orderBy(F.desc("arrivals")).collect()
-    versions = [*done, CREATED]
-    arrivals = int(TB.next_version(spark, f"{out_dir}/arrived")[len(TB.VERSION_PREFIX) :])
-    if arrivals > versions[0].arrivals:
-        base = next(v for v in versions if not _is_outdated(v, arrived))
-        fresh = arrived.where(F.col("_step") > base.last_step)
-        first, last = fresh.agg(F.min("_step"), F.max("_step")).first()
-        if first is not None:
-            name = TB.version_name(arrivals)
-            keyed = landing.conform_landed(fresh, keep=("source_file", "line_no", "landed_at", "_step")).withColumn(S.KEY, L.listing_id("url"))
-            M.commit_steps(
-                spark.read.parquet(f"{raw_root}/{base.version}"),
-                spark.read.parquet(f"{proc_root}/{base.version}"),
-                M.prepare_batch(keyed, F.col("_step"), F.struct("landed_at", "source_file", "line_no"), F.col("landed_at")),
-                first,
-                f"{out_dir}/stage/{name}",
-                f"{raw_root}/{name}",
-                f"{proc_root}/{name}",
-            )
-            TB.commit(spark.createDataFrame([(name, arrivals, last)], "version string, arrivals int, last_step string"), progress_root, name)
-            return spark.read.parquet(f"{proc_root}/{name}")
-    return spark.read.parquet(f"{proc_root}/{versions[0].version}")
+    paths = [f"{out_dir}/arrived/{v}" for v in TB.committed_versions(spark, f"{out_dir}/arrived")]
+    tables = LD.open_tables(spark, out_dir)
+    if paths:
+        rows = landing.conform_landed(spark.read.schema(S.LANDED_ROWS_SCHEMA).parquet(*paths), keep=("source_file", "line_no"))
+        rows = rows.withColumn(S.KEY, L.listing_id("url")).join(files.select(F.col("path").alias("source_file"), "landed_at"), "source_file")
+        step = M.step_key(M.sortable_time(F.col("landed_at")), F.col("source_file"))
+        tables = LD.compact(LD.refresh(LD.load_files(tables, rows, step, step, F.col("landed_at"))))
+    return LD.read_processed(tables)
 
 
 def incremental_listing_refresh(
@@ -90,11 +49,10 @@ def incremental_listing_refresh(
     """
     configure_streaming(spark)
     out_dir = out_dir or sess.run_folder(spark, "incremental_listing_refresh")
-    TB.create_if_absent(spark, f"{out_dir}/raw", S.RAW_TABLE_SCHEMA, _store(spark, tables_dir))
-    TB.create_if_absent(spark, f"{out_dir}/processed", S.PROCESSED_TABLE_SCHEMA, _processed(spark, tables_dir))
+    LD.create(spark, out_dir, _store(spark, tables_dir), _processed(spark, tables_dir))
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        TB.commit(rows.withColumn("arrival", F.lit(batch_id)), f"{out_dir}/arrived", TB.version_name(batch_id))
+        TB.commit(rows, f"{out_dir}/arrived", TB.version_name(batch_id))
 
     rows = stream_table(spark, tables_dir, "listing_rows", S.LANDED_ROWS_SCHEMA, max_files)
     query = (

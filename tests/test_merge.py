@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from brute import apply_row, load_tables, record, refresh
@@ -9,6 +10,7 @@ from helpers import norm
 from kvartal import schemas as S
 from kvartal.operators import merge as M
 from kvartal.plans import tables as TB
+from kvartal.sources import loads as LD
 
 DAY1 = dt.datetime(2025, 5, 11)
 DAY2 = dt.datetime(2025, 5, 12)
@@ -142,9 +144,9 @@ def test_daily_load_and_replay_match_day_by_day(spark, odd, scratch):
             apply_row(raw, record(r), pd.Timestamp(day).to_pydatetime())
         refresh(raw, proc)
     want = sorted((norm((k, *v.values())) for k, v in proc.items()), key=repr)
-    got = TB.replay_daily_batches(spark, odd, days_per_unit=7, out_dir=scratch)
+    got = TB.replay_daily_batches(spark, odd, days_per_unit=40, out_dir=scratch)
     assert sorted((norm(tuple(r)) for r in got.collect()), key=repr) == want
-    again = TB.replay_daily_batches(spark, odd, days_per_unit=7, out_dir=scratch)
+    again = TB.replay_daily_batches(spark, odd, days_per_unit=40, out_dir=scratch)
     assert again.count() == got.count()
 
 
@@ -175,7 +177,8 @@ def test_daily_load_and_refresh_match_row_by_row(spark, odd, scratch):
         key=repr,
     )
     assert sorted((norm(tuple(r)) for r in got_raw.collect()), key=repr) == want_raw
-    assert len(os.listdir(os.path.join(scratch, "load", "raw"))) == 4
+    loads = LD.open_tables(spark, os.path.join(scratch, "load")).of("load")
+    assert [c.label for c in loads] == sorted({c.label for c in loads}) and len(loads) == 3
 
     refresh(raw, proc)
     got = TB.daily_refresh_and_retrain(spark, odd, run_date=day, out_dir=os.path.join(scratch, "daily"))
@@ -185,25 +188,23 @@ def test_daily_load_and_refresh_match_row_by_row(spark, odd, scratch):
 
 
 def test_replay_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
-    whole = TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=os.path.join(scratch, "whole"))
+    whole = TB.replay_daily_batches(spark, odd, days_per_unit=60, out_dir=os.path.join(scratch, "whole"))
     calls = {"n": 0}
-    original = M.commit_steps
+    original = LD._commit
 
-    def stop_on_third_unit(*args, **kwargs):
+    def stop_on_fifth_commit(*args, **kwargs):
         calls["n"] += 1
-        if calls["n"] == 3:
+        if calls["n"] == 5:
             raise RuntimeError("stopped")  # made-up interruption for the test
         return original(*args, **kwargs)
 
     out = os.path.join(scratch, "resumed")
-    monkeypatch.setattr(M, "commit_steps", stop_on_third_unit)
-    try:
-        TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=out)
-        raise AssertionError("the replay should have stopped")
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(M, "commit_steps", original)
-    done = sorted(os.listdir(os.path.join(out, "progress")))
-    assert done == ["unit-000001", "unit-000002"]
-    resumed = TB.replay_daily_batches(spark, odd, days_per_unit=10, out_dir=out)
+    monkeypatch.setattr(LD, "_commit", stop_on_fifth_commit)
+    with pytest.raises(RuntimeError, match="stopped"):
+        TB.replay_daily_batches(spark, odd, days_per_unit=30, out_dir=out)
+    monkeypatch.setattr(LD, "_commit", original)
+    done = [c.kind for c in LD.open_tables(spark, out).commits]
+    assert done == ["load", "refresh"] * 2
+    resumed = TB.replay_daily_batches(spark, odd, days_per_unit=30, out_dir=out)
+    assert [c.kind for c in LD.open_tables(spark, out).commits][:4] == done
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
