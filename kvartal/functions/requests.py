@@ -45,10 +45,15 @@ def decimal_value(text: Column) -> Column:
 def _parsed_body(body: Column | str) -> Column:
     """The fields of a body that is one JSON object and nothing else, NULL for any other.
 
-    Parsed as the only element of a list, since the parser ignores what follows an object.
+    The parser ignores what follows a complete value. So the body is parsed as the only
+    element of a list and as the only field of an object: what closes the one early is an
+    error in the other.
     """
-    listed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), T.ArrayType(T.StructType.fromDDL(S.REQUEST_BODY_SCHEMA)), {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    fields = T.StructType.fromDDL(S.REQUEST_BODY_SCHEMA)
+    options = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), T.ArrayType(fields), options)
+    held = F.from_json(F.concat(F.lit('{"body":'), _col(body), F.lit("}")), T.StructType([T.StructField("body", T.StructType(fields.fields[:1]))]), options)
+    return F.when((F.size(listed) == 1) & held["body"].isNotNull(), F.get(listed, F.lit(0)))
 
 
 def parse_request(body: Column | str) -> Column:

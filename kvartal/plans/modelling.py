@@ -8,7 +8,6 @@ tree ensembles and metrics reach the driver.
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 
 from pyspark.ml import PipelineModel
@@ -40,8 +39,9 @@ def _split_rows(df: DataFrame, keys=(S.KEY,)) -> DataFrame:
     return _split(df.cache(), keys=list(keys))
 
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+def _new_model_uri(spark: SparkSession, out_dir: str) -> str:
+    """Where a job saves its next model: a name later than those of all models that it has saved before."""
+    return f"{out_dir}/models/{RG.later_name(RG.saved_names(spark, f'{out_dir}/models'))}"
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, test_size: float = S.TEST_SIZE, seed: int = S.SEED) -> DataFrame:
@@ -79,7 +79,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None
     if status == "empty":
         return rows.select(S.KEY, "split", "price", F.lit(None).cast("double").alias("predicted_price"))
     model = MD.fit_linear(rows.where(F.col("split") == "train"))
-    MD.save_model(model, f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
+    MD.save_model(model, _new_model_uri(spark, out_dir))
     scored = _predictions(model, rows)
     path = f"{out_dir}/predictions"
     scored.write.mode("errorifexists").parquet(path)
@@ -90,22 +90,28 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None
     return scored
 
 
+def evaluate_model(spark: SparkSession, tables_dir: str, model_uri: str) -> DataFrame:
+    """Price every complete processed row with the model saved at ``model_uri``; nothing is fitted.
+
+    Rows are split as in training, so that the errors of the test part, which are logged, are those
+    on rows that a model trained on the same table hasn't seen.
+    """
+    sess.configure(spark)
+    scored = _predictions(MD.load_model(model_uri), _split(complete_processed(spark, tables_dir), keys=[S.KEY]))
+    test = MT.regression_metrics(scored.where(F.col("split") == "test")).first()
+    if test is not None:
+        MT.log_metrics(test.asDict(), digits=4)
+    return scored
+
+
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the model, then reload it, recompute the split and score the test part."""
+    """Fit on the train part and save the model, then evaluate what was saved on the test part."""
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "evaluate_saved_model")
-    rows = complete_processed(spark, tables_dir)
-    train = _split(rows, keys=[S.KEY]).where(F.col("split") == "train")
-    uri = MD.save_model(MD.fit_linear(train), f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
-
-    reloaded = MD.load_model(uri)
-    test = _split(complete_processed(spark, tables_dir), keys=[S.KEY]).where(F.col("split") == "test")
-    metrics = MT.regression_metrics(MD.predict(reloaded, test)).select(
-        F.col("rows").alias("test_rows"), "rmse", "mae", "r2"
-    )
-    row = metrics.first()
-    MT.log_metrics(row.asDict(), digits=4)
-    return metrics
+    train = _split(complete_processed(spark, tables_dir), keys=[S.KEY]).where(F.col("split") == "train")
+    uri = MD.save_model(MD.fit_linear(train), _new_model_uri(spark, out_dir))
+    test = evaluate_model(spark, tables_dir, uri).where(F.col("split") == "test")
+    return MT.regression_metrics(test).select(F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
 
 
 def train_from_table(
@@ -125,7 +131,7 @@ def train_from_table(
         return None
     split_rows = _split(rows, keys=[S.KEY])
     model = MD.fit_linear(split_rows.where(F.col("split") == "train"))
-    MD.save_model(model, f"{models_dir}/{RG.model_name(_now(), style)}")
+    MD.save_model(model, f"{models_dir}/{RG.later_name(RG.saved_names(spark, models_dir), style)}")
     per_part = MT.regression_metrics(MD.predict(model, split_rows), by=["split"]).select(
         "split", "rows", F.round("r2", 3).alias("r2")
     )
@@ -162,7 +168,7 @@ def batch_lifecycle_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     table = build_training_set(spark, tables_dir, out_dir=f"{out_dir}/training_set")
     rows = _split(C.complete_training_rows(table).cache(), keys=["segment", S.KEY])
     model = MD.fit_linear(rows.where(F.col("split") == "train"))
-    MD.save_model(model, f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
+    MD.save_model(model, _new_model_uri(spark, out_dir))
     test = MT.regression_metrics(MD.predict(model, rows.where(F.col("split") == "test")))
     train_rows = rows.where(F.col("split") == "train").count()
     result = test.select(
@@ -237,7 +243,7 @@ def rank_models(
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     linear = MD.fit_linear(train)
-    MD.save_model(linear, f"{out_dir}/models/{RG.model_name(_now(), 'minute')}")
+    MD.save_model(linear, _new_model_uri(spark, out_dir))
     fitted = {
         "linear": linear,
         "random_forest": MD.fit_random_forest(train, num_trees=num_trees, max_depth=max_depth),
@@ -320,13 +326,9 @@ def publish_price_model(
 
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "publish_price_model")
-    _, name, registry_path = publish_linear_model(spark, tables_dir, out_dir, models_uri=models_uri)
-    registry = spark.read.parquet(registry_path)
-    newest = RG.latest_version(registry).first()
-    if newest["name"] != name:
-        log.warning("the registry's newest version %s is not the one just saved (%s)", newest["name"], name)
-    uri = registry.where(F.col("name") == name).first()["uri"]
-    reloaded = MD.load_model(uri)
+    _, _, registry_path = publish_linear_model(spark, tables_dir, out_dir, models_uri=models_uri)
+    newest = RG.latest_version(spark.read.parquet(registry_path)).first()
+    reloaded = MD.load_model(newest["uri"])
     processed = landing.read_table(spark, tables_dir, "processed_listings")
     return MD.predict(reloaded, processed).select(S.KEY, "predicted_price")
 

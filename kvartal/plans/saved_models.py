@@ -15,6 +15,7 @@ from kvartal import schemas as S
 from kvartal import session as sess
 from kvartal.functions import listing as L
 from kvartal.operators import cleaning as C
+from kvartal.operators import models as MD
 from kvartal.operators.ranking import latest_per_key
 from kvartal.plans.reports import CURRENT_LISTINGS_SQL
 from kvartal.plans.serving import PARSED_REQUESTS_SQL, PRICE_TEXT_SQL, answers, parsed_requests
@@ -56,6 +57,17 @@ def score_requests_with_saved_model(spark: SparkSession, tables_dir: str, model:
     return answers(checked.withColumn("_raw_price", price))
 
 
+def preview_model_switch(spark: SparkSession, tables_dir: str, serving_uri: str, candidate_uri: str) -> DataFrame:
+    """What the serving model and a candidate, each loaded once from where it was saved, answer to every valid request.
+
+    Returns request_id, serving_price and candidate_price, neither rounded nor clamped.
+    """
+    sess.configure(spark)
+    valid = parsed_requests(landing.read_table(spark, tables_dir, "price_requests")).where("reason is null").select("request_id", *S.FEATURES)
+    priced = MD.predict(MD.load_model(serving_uri), valid, output="serving_price")
+    return MD.predict(MD.load_model(candidate_uri), priced, output="candidate_price").select("request_id", "serving_price", "candidate_price")
+
+
 def rank_saved_models(spark: SparkSession, tables_dir: str, model: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Error metrics of every saved model, or of the one called ``model``, on listings the training table doesn't hold.
 

@@ -22,6 +22,7 @@ from kvartal.operators import cleaning as C
 from kvartal.operators import models as MD
 from kvartal.sources import landing
 from kvartal.sources import registry as RG
+from kvartal.sources import tables as TB
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -104,18 +105,17 @@ def publish_linear_model(
 
     The model goes below ``models_uri`` (any Hadoop URI; default
     ``out_dir/models``). The registry is a copy of the given
-    ``model_registry`` kept below ``out_dir``. Returns the fitted model, its
-    name and the registry path.
+    ``model_registry`` with the new model, written at once below ``out_dir``. The
+    model's name is later than all versions in both, even ones from the future.
+    Returns the fitted model, its name and the registry path.
     """
     processed = landing.read_table(spark, tables_dir, "processed_listings")
     model = MD.fit_linear(C.complete_training_rows(processed))
-    saved_at = saved_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    name = RG.model_name(saved_at, "minute")
-    uri = MD.save_model(model, f"{(models_uri or out_dir + '/models').rstrip('/')}/{name}")
-    registry_path = f"{out_dir}/registry"
-    landing.read_table(spark, tables_dir, "model_registry").write.mode("errorifexists").parquet(registry_path)
-    RG.register(spark, registry_path, name, uri)
-    return model, name, registry_path
+    given, models_uri = landing.read_table(spark, tables_dir, "model_registry"), (models_uri or f"{out_dir}/models").rstrip("/")
+    newest = RG.parse_versions(TB.latest_or(spark, f"{out_dir}/registry", given)).where("version_ts is not null").orderBy(F.desc("version_ts")).select("name").limit(1).collect()
+    name = RG.later_name([*[r["name"] for r in newest], *RG.saved_names(spark, models_uri)], "minute", saved_at)
+    uri = MD.save_model(model, f"{models_uri}/{name}")
+    return model, name, RG.register(spark, f"{out_dir}/registry", given, name, uri)
 
 
 def score_price_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,8 +126,8 @@ def score_price_requests(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "score_price_requests")
-    publish_linear_model(spark, tables_dir, out_dir)
-    chosen = RG.latest_version(spark.read.parquet(f"{out_dir}/registry")).first()
+    _, _, registry = publish_linear_model(spark, tables_dir, out_dir)
+    chosen = RG.latest_version(spark.read.parquet(registry)).first()
     model = MD.load_model(chosen["uri"])
     return score(model, landing.read_table(spark, tables_dir, "price_requests"))
 

@@ -9,11 +9,14 @@ other case, impossible dates) is not a version.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.functions import listing as L
+from kvartal.sources import tables as TB
 
 MINUTE_NAME = r"^best_model_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2})\z"
 SECOND_NAME = r"^model_([0-9]{8}_[0-9]{6})\z"
@@ -29,6 +32,35 @@ def model_name(ts: _dt.datetime, style: str = "minute") -> str:
     raise ValueError(f"unknown naming style {style!r}")
 
 
+def later_name(names: Iterable[str], style: str = "minute", now: _dt.datetime | None = None) -> str:
+    """A version name for a model saved now that is newer than all versions among ``names``, future ones included."""
+    newest = max(filter(None, map(version_time, names)), default=None)
+    at = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    unit = _dt.timedelta(minutes=1) if style == "minute" else _dt.timedelta(seconds=1)
+    if newest is not None and model_name(at, style) <= model_name(newest, style):
+        at = newest + unit
+    return model_name(at, style)
+
+
+def version_time(name: str) -> _dt.datetime | None:
+    """The time in a versioned name, None for any other name."""
+    for pattern, form in ((MINUTE_NAME, "%Y-%m-%d_%H-%M"), (SECOND_NAME, "%Y%m%d_%H%M%S")):
+        found = re.match(pattern.replace(r"\z", r"\Z"), name, re.ASCII)
+        if found:
+            try:
+                return _dt.datetime.strptime(found[1], form)
+            except ValueError:
+                return None
+    return None
+
+
+def saved_names(spark: SparkSession, models_uri: str) -> list[str]:
+    """Names of the models saved below a folder, none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(models_uri)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def parse_versions(registry: DataFrame) -> DataFrame:
     """Add ``style`` and ``version_ts`` (both NULL for names that are not versions)."""
     minute = L.parse_time(F.regexp_extract("name", MINUTE_NAME, 1), L.MINUTE_FORMAT)
@@ -65,8 +97,9 @@ def latest_version(registry: DataFrame) -> DataFrame:
     return top
 
 
-def register(spark: SparkSession, registry_path: str, name: str, uri: str, size_bytes: int | None = None) -> None:
-    """Append one entry to a registry kept as a Parquet table."""
+def register(spark: SparkSession, root: str, given: DataFrame, name: str, uri: str, size_bytes: int = 0) -> str:
+    """Add an entry to the registry kept in versions below ``root``, at first to a copy of ``given``; returns the new version's folder."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    row = spark.createDataFrame([(name, uri, size_bytes or 0, now)], REGISTRY_SCHEMA)
-    row.write.mode("append").parquet(registry_path)
+    row = spark.createDataFrame([(name, uri, size_bytes, now)], REGISTRY_SCHEMA)
+    entries = TB.latest_or(spark, root, given).select(row.columns).unionByName(row)
+    return TB.commit(entries, root, TB.next_version(spark, root))

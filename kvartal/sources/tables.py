@@ -62,14 +62,6 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_before(spark: SparkSession, root: str, seq: int) -> DataFrame:
-    """The newest complete version numbered below ``seq`` (what a rerun of step ``seq`` starts from)."""
-    names = [v for v in committed_versions(spark, root) if int(v[len(VERSION_PREFIX) : len(VERSION_PREFIX) + 8]) < seq]
-    if not names:
-        raise FileNotFoundError(f"no committed version below {seq} at {root}")
-    return spark.read.parquet(f"{root}/{names[-1]}")
-
-
 def write_once(df: DataFrame, path: str) -> str:
     """Write ``df`` to ``path`` unless a complete write is already there; returns ``path``.
 
@@ -95,14 +87,6 @@ def next_version(spark: SparkSession, root: str, label: str = "") -> str:
     return version_name(seq, label)
 
 
-def commit_load(df: DataFrame, root: str, label: str) -> str:
-    """Write ``df`` as the next version, unless the load called ``label`` was committed before; returns the newest version's folder."""
-    spark = df.sparkSession
-    if not any(v.endswith(f"-{label}") for v in committed_versions(spark, root)):
-        commit(df, root, next_version(spark, root, label))
-    return latest_path(spark, root)
-
-
 def latest_or(spark: SparkSession, root: str, first: DataFrame) -> DataFrame:
     """The newest complete version of a table, or ``first`` where there is none yet."""
     path = latest_path(spark, root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +35,9 @@ def score_request_stream(
     """
     configure_streaming(spark)
     out_dir = out_dir or sess.run_folder(spark, "score_request_stream")
-    if not TB.exists(spark, f"{out_dir}/registry/_SUCCESS"):
+    if TB.latest_path(spark, f"{out_dir}/registry") is None:
         publish_linear_model(spark, tables_dir, out_dir)
-    chosen = RG.latest_version(spark.read.parquet(f"{out_dir}/registry")).first()
+    chosen = RG.latest_version(TB.read_latest(spark, f"{out_dir}/registry")).first()
     model = MD.load_model(chosen["uri"])
     requests = stream_table(spark, tables_dir, "price_requests", REQUEST_SCHEMA, max_files)
     query = (
@@ -69,38 +69,48 @@ def outcome_updates(requests: DataFrame) -> DataFrame:
 
 def current_counts(updates: DataFrame) -> DataFrame:
     """Per (day, outcome): requests and distinct users, from the newest update of each user's count."""
-    newest = Window.partitionBy("day", "outcome", "user_name").orderBy(F.desc("batch"))
-    latest = updates.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-    return latest.groupBy("day", "outcome").agg(
-        F.sum("requests").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("users")
-    )
+    newest = updates.groupBy("day", "outcome", "user_name").agg(F.max_by("requests", "batch").alias("requests"))
+    return newest.groupBy("day", "outcome").agg(F.sum("requests").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("users"))
+
+
+def update_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write a micro-batch's counts per user, and a new version of the counts table below ``out_dir``/counts.
+
+    Only the days of the batch are counted anew; all others are taken over from the version
+    before. Writing the same batch again changes nothing.
+    """
+    spark, name = batch.sparkSession, TB.version_name(batch_id)
+    if name in TB.committed_versions(spark, f"{out_dir}/counts"):
+        return
+    TB.write_once(batch, f"{out_dir}/updates/batch={batch_id}")
+    updates = spark.read.option("basePath", f"{out_dir}/updates").parquet(f"{out_dir}/updates")
+    days = [r[0] for r in updates.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+    counts = current_counts(updates.where(F.col("day").isin(days)))
+    before = TB.latest_path(spark, f"{out_dir}/counts")
+    if before is not None:
+        counts = counts.unionByName(spark.read.parquet(before).where(~F.col("day").isin(days)))
+    TB.commit(counts.coalesce(1), f"{out_dir}/counts", name)
 
 
 def stream_request_outcome_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Keep per-day outcome counts current from the request stream.
+    """Keep per-day outcome counts current from the request stream; returns the counts table.
 
-    The aggregation state is checkpointed; each micro-batch writes its
-    updated counts to its own folder (rewritten whole on a retry), so a
-    restart neither loses nor double-counts requests.
+    The aggregation state is checkpointed, and each micro-batch writes a new version of
+    the counts table, a few rows a day, which can be read from ``out_dir``/counts at any time. A restart
+    neither loses nor double-counts requests.
     """
     configure_streaming(spark)
     out_dir = out_dir or sess.run_folder(spark, "stream_request_outcome_counts")
-    updates_root = f"{out_dir}/updates"
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        TB.write_once(batch, f"{updates_root}/batch={batch_id}")
-
     requests = stream_table(spark, tables_dir, "price_requests", REQUEST_SCHEMA, max_files)
     query = (
         outcome_updates(requests)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(write_updates)
+        .foreachBatch(lambda batch, batch_id: update_counts(batch, batch_id, out_dir))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    updates = spark.read.option("basePath", updates_root).parquet(updates_root)
-    return current_counts(updates)
+    return TB.read_latest(spark, f"{out_dir}/counts")

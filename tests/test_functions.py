@@ -211,6 +211,7 @@ def test_price_text_examples(spark):
 def test_only_one_json_object_is_a_request(spark):
     good = '{"area": "50", "rooms": "2", "total_floors": "9", "floor": "3"}'
     bodies = [good, good.replace('"', "'"), good + " xyz", good + good, f"{good},{good}", f"[{good}]", "area=50", ""]
+    bodies += [good + "]", good + "] garbage", good + "],[1", good + "}", good + "} x", good + ',"w": 1', good + '}{"a": 1']
     df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     parsed = R.with_request_features(df).orderBy("i").collect()
-    assert [r.total_meters for r in parsed] == [50.0, *[None] * 7]
+    assert [r.total_meters for r in parsed] == [50.0, *[None] * 14]
