@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kvartal.operators import knn
 from kvartal.operators.knn import knn_regress
 from kvartal.plans import serving, training
 from kvartal.session import configure
@@ -37,12 +38,15 @@ def _data(spark, seed=3):
     queries = [(j, rnd.randint(1, 4), rnd.randint(1, 9), rnd.randint(5, 9), float(rnd.randint(20, 40))) for j in range(60)]
     queries.append((999, 2, 3, 9, 30.0))
     queries.append((1001, 1, 1, 5, 5000.0))
+    queries += [(1002, 2, 3, 9, 1e12), (1003, 50, 40, 2, 60.0), (1004, 2, -400, 9, 30.0)]
     schema_t = "url_id long, price long, rooms_count int, floor int, floors_count int, total_meters double"
     schema_q = "request_id long, rooms_count int, floor int, floors_count int, total_meters double"
     return train, queries, spark.createDataFrame(train, schema_t), spark.createDataFrame(queries, schema_q)
 
 
-def test_knn_is_exact(spark, scratch):
+@pytest.mark.parametrize("grid_rounds", [0, 1, 3])
+def test_knn_is_exact(spark, scratch, monkeypatch, grid_rounds):
+    monkeypatch.setattr(knn, "GRID_ROUNDS", grid_rounds)
     train, queries, t, q = _data(spark)
     got = {r[0]: r[1] for r in knn_regress(t, q, k=5, work_dir=scratch).collect()}
     want = _brute(train, queries, 5)
