@@ -10,8 +10,11 @@ other records.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +48,9 @@ def scan_snapshots(spark: SparkSession, root: str, max_fields: int = 64) -> Data
     (position of the data line in its file, from 1) and the 18 listing
     fields. Fields a header lacks are NULL; empty text is NULL; names are
     matched after trimming, spaces to '_' and lower-casing. Files whose
-    header names no listing field add no rows. A header whose names collide,
-    or that has more than ``max_fields``, fails the job.
+    header names no listing field add no rows, whatever else is in them. The job fails
+    if two columns of a listing file have one name, or if a listing field could lie beyond the
+    first ``max_fields`` names.
     """
     cells = [f"c{i}" for i in range(max_fields + 1)]
     lines = (
@@ -71,11 +75,12 @@ def scan_snapshots(spark: SparkSession, root: str, max_fields: int = 64) -> Data
     text = F.regexp_replace(text, "^[\ufeff\\s]+|[\\s]+$", "")
     names = F.split(F.lower(F.translate(text, " ", "_")), _BETWEEN)
     given = F.array_remove(names, "")
-    fault = F.when(
-        F.size(F.array_distinct(given)) < F.size(given), F.concat(F.lit("header names collide after normalising: "), "_file")
-    ).when(F.col("_header")[max_fields].isNotNull(), F.concat(F.lit(f"more than {max_fields} fields: "), "_file"))
-    named = lines.withColumn("_names", F.when(fault.isNotNull(), F.raise_error(fault).cast("array<string>")).otherwise(names))
-    rows = named.where((F.col("line_no") > 0) & F.arrays_overlap("_names", F.array(*[F.lit(c) for c in S.LISTING_COLUMNS])))
+    listed = F.array_intersect("_names", F.array(*[F.lit(c) for c in S.LISTING_COLUMNS]))
+    fault = F.when(F.col("_repeats"), F.concat(F.lit("header names collide after normalising: "), "_file")).when(
+        F.col("_header")[max_fields].isNotNull() & (F.size(listed) < len(S.LISTING_COLUMNS)), F.concat(F.lit(f"more than {max_fields} fields: "), "_file")
+    )
+    named = lines.withColumns({"_names": names, "_repeats": F.size(F.array_distinct(given)) < F.size(given)}).where(F.size(listed) > 0)
+    rows = named.withColumn("_names", F.when(fault.isNotNull(), F.raise_error(fault).cast("array<string>")).otherwise(F.col("_names"))).where("line_no > 0")
 
     prefix = _qualified_root(spark, root)
     return rows.select(
@@ -113,7 +118,7 @@ def write_snapshots(df: DataFrame, out: str) -> None:
 
     ``df`` needs a ``file_name`` column such as ``1_2025-05-11_12-38.csv``.
     Spark names its own output files, so they are written to a folder beside
-    ``out`` first and then moved to their names. ``out`` must be new.
+    ``out`` first, and tasks then move each one to its name. ``out`` must be new.
     """
     spark = df.sparkSession
     if TB.exists(spark, out):
@@ -133,15 +138,29 @@ def write_snapshots(df: DataFrame, out: str) -> None:
         .csv(staged)
     )
     fs, source = TB._fs(spark, staged)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(path(out))
-    for folder in fs.listStatus(source):
-        if folder.isDirectory():
-            (part,) = [f.getPath() for f in fs.listStatus(folder.getPath())]
-            name = unquote(folder.getPath().getName().removeprefix("file_name="))
-            if not fs.rename(part, path(path(out), name)):
-                raise OSError(f"cannot move {part} to {out}/{name}")
-    fs.delete(source, True)
+    fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(out))
+    target = _qualified_root(spark, out)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column(0).to_pylist():
+                store, path = pafs.FileSystem.from_uri(part)
+                name = unquote(path.rsplit("/", 2)[1].removeprefix("file_name="))
+                to = f"{pafs.FileSystem.from_uri(target)[1]}/{name}"
+                # A repeated task finds the files moved that an earlier attempt got to.
+                if store.get_file_info(path).type != pafs.FileType.NotFound:
+                    store.move(path, to)
+                elif store.get_file_info(to).type == pafs.FileType.NotFound:
+                    raise FileNotFoundError(path)
+            yield batch
+
+    # The list of files is stored first, since files can't be listed again once they have moved.
+    names = f"{staged}-names"
+    spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staged).select("path").write.parquet(names)
+    parts = spark.read.parquet(names).repartition(spark.sparkContext.defaultParallelism)
+    parts.mapInArrow(move, "path string").write.format("noop").mode("overwrite").save()
+    for made in (source, TB._fs(spark, names)[1]):
+        fs.delete(made, True)
 
 
 def read_snapshots(spark: SparkSession, out: str) -> DataFrame:

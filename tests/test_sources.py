@@ -51,6 +51,18 @@ def test_scan_rejects_colliding_names(spark, scratch):
         landing.scan_snapshots(spark, f"{scratch}/landing").collect()
 
 
+def test_files_without_listing_fields_never_stop_the_scan(spark, scratch):
+    # Made-up files of another kind: repeated names, and more columns than a snapshot can have.
+    _write(f"{scratch}/landing/notes.csv", "note,Note,note\na,b,c\n")
+    _write(f"{scratch}/landing/wide.csv", ",".join(f"x{i}" for i in range(300)) + "\n" + ",".join("1" * 300) + "\n")
+    _write(f"{scratch}/landing/empty.csv", "")
+    _write(f"{scratch}/landing/1_2025-05-11_12-00.csv", "price," + ",".join(f"x{i}" for i in range(20)) + "\n5\n")
+    assert [(r["source_file"], r["price"]) for r in landing.scan_snapshots(spark, f"{scratch}/landing").collect()] == [("1_2025-05-11_12-00.csv", 5)]
+    _write(f"{scratch}/landing/2_2025-05-11_12-00.csv", "price," + ",".join(f"x{i}" for i in range(99)) + ",url\n5\n")
+    with pytest.raises(Exception, match="more than 64 fields"):
+        landing.scan_snapshots(spark, f"{scratch}/landing").collect()
+
+
 def test_scan_reads_quoted_headers_long_files_and_odd_names(spark, scratch):
     # Made-up snapshots: a quoted header, names with blanks and signs, and Cyrillic text over 64 KiB.
     lines = "".join(f"Автор {i},https://x.example/flat/{i},{i}\n" for i in range(1, 3001))
