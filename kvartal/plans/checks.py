@@ -69,6 +69,28 @@ def parse_snapshot_file_names(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def audit_raw_table_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: how many listings it has the newest row of, and how many of these the raw table lacks or holds outdated.
+
+    Counts other than zero point to files that loads have skipped. Files are ordered
+    by arrival time, then path. Only author, price and area can be outdated, since a load changes
+    nothing else of a known listing.
+    """
+    sess.configure(spark)
+    files = landing.read_table(spark, tables_dir, "snapshot_files").select("path", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    rows = landing.conform_landed(landing.read_table(spark, tables_dir, "listing_rows")).join(files, F.col("source_file") == F.col("path"))
+    state = F.struct(*S.UPDATED_ON_CONFLICT)
+    newest = rows.groupBy(L.listing_id("url").alias(S.KEY)).agg(F.max_by(F.struct("path", state.alias("new")), F.struct("landed_at", "path", "line_no")).alias("_n"))
+    stored = M.conform_raw(landing.read_table(spark, tables_dir, "listing_store")).select(S.KEY, state.alias("old"))
+    compared = newest.select(S.KEY, "_n.*").join(stored, S.KEY, "left")
+    counts = compared.groupBy("path").agg(
+        F.count("*").alias("newest"),
+        F.count_if(F.col("old").isNull()).alias("missing"),
+        F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("outdated"),
+    )
+    return files.join(counts, "path", "left").fillna(0, ["newest", "missing", "outdated"])
+
+
 # DuckDB statements of the same results, used by the tests as an oracle.
 _REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in S.LISTING_COLUMNS) + "]"
 
@@ -162,3 +184,19 @@ SELECT path, segment, snapshot_ts, strftime(snapshot_ts, '%Y-%m-%d_%H-%M') AS la
        strftime(snapshot_ts, '%Y%m%d_%H%M%S') AS label_second
 FROM p
 """
+
+AUDIT_RAW_TABLE_LOADS_SQL = r"""
+WITH owned AS (
+  SELECT coalesce(TRY_CAST(regexp_extract(url, '/([0-9]+)/?$', 1) AS BIGINT), 0) AS url_id, f.path, r.author, r.price,
+    CASE WHEN isnan(r.total_meters) THEN NULL ELSE r.total_meters END AS total_meters
+  FROM listing_rows r JOIN snapshot_files f ON r.source_file = f.path
+  QUALIFY row_number() OVER (PARTITION BY coalesce(TRY_CAST(regexp_extract(url, '/([0-9]+)/?$', 1) AS BIGINT), 0)
+                           ORDER BY f.landed_at DESC, f.path DESC, r.line_no DESC) = 1
+), compared AS (
+  SELECT o.path, s.url_id IS NULL AS missing, s.url_id IS NOT NULL AND (o.author IS DISTINCT FROM s.author OR o.price IS DISTINCT FROM s.price
+    OR o.total_meters IS DISTINCT FROM CASE WHEN isnan(s.total_meters) THEN NULL ELSE s.total_meters END) AS outdated
+  FROM owned o LEFT JOIN listing_store s USING (url_id)
+)
+SELECT f.path, f.landed_at, count(c.path) AS newest, count(*) FILTER (c.missing) AS missing, count(*) FILTER (c.outdated) AS outdated
+FROM snapshot_files f LEFT JOIN compared c USING (path) GROUP BY 1, 2
+"""

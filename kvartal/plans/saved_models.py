@@ -16,8 +16,9 @@ from kvartal import session as sess
 from kvartal.functions import listing as L
 from kvartal.operators import cleaning as C
 from kvartal.operators import models as MD
+from kvartal.operators.merge import conform_raw
 from kvartal.operators.ranking import latest_per_key
-from kvartal.plans.reports import CURRENT_LISTINGS_SQL
+from kvartal.plans.reports import CURRENT_LISTINGS_SQL, composed
 from kvartal.plans.serving import PARSED_REQUESTS_SQL, PRICE_TEXT_SQL, answers, parsed_requests
 from kvartal.plans.training import load_keyed_rows
 from kvartal.sources import landing
@@ -111,6 +112,24 @@ def rank_saved_models(spark: SparkSession, tables_dir: str, model: str | None =
     return ranked
 
 
+def top_bargains_per_district(spark: SparkSession, tables_dir: str, model: str | None = None, top: int = 10) -> DataFrame:
+    """The ``top`` sale listings of each district asked furthest below what the newest saved model, or the one called ``model``, estimates.
+
+    Districts are compared without outer blanks and in one Unicode form. Ties go to the smaller key.
+    """
+    sess.configure(spark)
+    chosen = choose_model(landing.read_table(spark, tables_dir, "saved_models"), model)
+    estimate = linear_price(F.lit(chosen["intercept"]), {f: F.lit(chosen[f"coef_{f}"]) for f in S.FEATURES})
+    listings = conform_raw(landing.read_table(spark, tables_dir, "listing_store")).where(L.passes_training_filters()).where(
+        "deal_type = 'sale' and price > 0 and floor is not null and floors_count is not null"
+    )
+    below = listings.withColumn("estimate", estimate).where("price < estimate").withColumn("ratio", F.col("price") / F.col("estimate"))
+    named = below.withColumn("district", composed(F.trim("district")))
+    order = Window.partitionBy("location", "district").orderBy("ratio", S.KEY)
+    ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("location", "district", "rank", S.KEY, "price", "estimate", "ratio")
+
+
 # DuckDB statements of the same results, used by the tests as an oracle.
 _PRICE_SQL = "m.intercept + m.coef_rooms_count * r.rooms_count + m.coef_floor * r.floor + m.coef_floors_count * r.floors_count + m.coef_total_meters * r.total_meters"
 
@@ -144,3 +163,21 @@ metrics AS (
 SELECT name, coalesce(test_rows, 0) AS test_rows, rmse, mae, r2, row_number() OVER (ORDER BY r2 DESC NULLS LAST, name) AS rank
 FROM saved_models LEFT JOIN metrics USING (name)
 """
+
+TOP_BARGAINS_PER_DISTRICT_SQL = f"""
+WITH timed AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(name, 'best_model_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_[0-9]{{2}}-[0-9]{{2}}')
+      THEN try_strptime(substr(name, 12), '%Y-%m-%d_%H-%M')
+    WHEN regexp_full_match(name, 'model_[0-9]{{8}}_[0-9]{{6}}') THEN try_strptime(substr(name, 7), '%Y%m%d_%H%M%S') END AS ts
+  FROM saved_models
+), m AS (SELECT * FROM timed WHERE ts IS NOT NULL ORDER BY ts DESC, name DESC LIMIT 1),
+priced AS (
+  SELECT location, nfc_normalize(trim(district)) AS district, url_id, price, {_PRICE_SQL} AS estimate FROM listing_store r, m
+  WHERE deal_type = 'sale' AND total_meters <= 90 AND NOT isnan(total_meters) AND price > 0 AND price <= 55000000 AND rooms_count <> -1
+    AND floor IS NOT NULL AND floors_count IS NOT NULL
+)
+SELECT location, district, row_number() OVER (PARTITION BY location, district ORDER BY price / estimate, url_id) AS rank,
+  url_id, price, estimate, price / estimate AS ratio
+FROM priced WHERE price < estimate QUALIFY rank <= 10
+"""

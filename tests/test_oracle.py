@@ -45,6 +45,9 @@ CASES = [
     (collect.collect_listing_snapshots, collect.COLLECT_LISTING_SNAPSHOTS_SQL),
     (stream_requests.stream_request_outcome_counts, serving.REQUEST_OUTCOME_COUNTS_SQL),
     (ingest.stream_snapshot_ingest, ingest.STREAM_SNAPSHOT_INGEST_SQL),
+    (checks.audit_raw_table_loads, checks.AUDIT_RAW_TABLE_LOADS_SQL),
+    (reports.listing_supply_by_week, reports.LISTING_SUPPLY_BY_WEEK_SQL),
+    (saved_models.top_bargains_per_district, saved_models.TOP_BARGAINS_PER_DISTRICT_SQL),
     (reports.district_price_report, reports.DISTRICT_PRICE_REPORT_SQL),
     (saved_models.score_requests_with_saved_model, saved_models.SCORE_REQUESTS_WITH_SAVED_MODEL_SQL),
     (saved_models.rank_saved_models, saved_models.RANK_SAVED_MODELS_SQL),
