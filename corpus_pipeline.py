@@ -7,23 +7,31 @@ it. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.llm import decontamination, line_dedup, line_quality, near_duplicates, packing
 from kvartal.session import run_folder
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents with all columns but the key and the text under names that no operator uses, and what gives them back."""
+    names = {c: c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose lines the quality model finds good; it learns from the labelled ones among them."""
     model = line_quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return line_quality.score_documents(docs, model).where(F.col("score") >= line_quality.THRESHOLD).select(docs.columns)
+    plain, columns = _set_aside(docs)
+    return line_quality.score_documents(plain, model).where(F.col("score") >= line_quality.THRESHOLD).select(columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that one with a smaller id holds; one that consists of such lines goes."""
-    cut = line_dedup.deduplicate_lines(docs)
-    return cut.where("n_dropped < n_lines").withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    plain, columns = _set_aside(docs)
+    cut = line_dedup.deduplicate_lines(plain).where("n_dropped < n_lines").select(columns)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
