@@ -137,7 +137,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     if n == 0:
         return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64)
     rolled = np.zeros(n, _U)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolled[: n - k] = rolled[: n - k] * _U(_STEP) + h[k:]
     whole = np.zeros(n, bool)
     whole[: max(0, n - size + 1)] = text[: max(0, n - size + 1)] == text[size - 1 :]
