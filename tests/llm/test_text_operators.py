@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -184,6 +185,57 @@ def test_an_edited_passage_of_a_repeated_item_is_found(spark):
     assert {r.item_id: r.similarity for r in found} == {1: pytest.approx(50 / 60), 2: pytest.approx(50 / 60)}
 
 
+def _best_windows(text, items):
+    """Similarity of each item to the best of all windows of its length, where it is 0.8 or more."""
+    found, size = {}, 5
+    runs = [tuple(text.split()[k : k + size]) for k in range(len(text.split()) - size + 1)]
+    for i, item in items:
+        own = collections.Counter(tuple(item.split()[k : k + size]) for k in range(len(item.split()) - size + 1))
+        n = own.total()
+        windows = (collections.Counter(runs[max(0, a) : a + n]) for a in range(1 - n, len(runs)))
+        best = max((w & own).total() / (w | own).total() for w in windows)
+        if best >= 0.8:
+            found[i] = pytest.approx(best)
+    return found
+
+
+def test_items_found_equal_a_search_of_all_windows(spark):
+    r, phrase = random.Random(12), prose(80, 12)
+    items = [(i, f"{phrase} {prose(100 + i, r.randint(6, 50))}" if i % 3 else prose(100 + i, r.randint(15, 60))) for i in range(40)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        for at in r.sample(range(len(words)), r.randint(0, 2)):
+            words[at] = "changed"
+        texts.append(" ".join([prose(r.random(), 30), phrase, *words, prose(r.random(), 60), phrase, phrase]))
+    texts.append(phrase)
+    found = collections.defaultdict(dict)
+    for row in decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect():
+        found[row.doc_id][row.item_id] = row.similarity
+    assert [found[d] for d in range(len(texts))] == [_best_windows(t, items) for t in texts]
+
+
+def test_a_phrase_of_many_items_takes_bounded_memory():
+    phrase = prose(81, 12)
+    items = decontamination.read_items(list(range(2000)), [f"{phrase} {prose(i, 10 + i % 300)}" for i in range(2000)])
+    index = decontamination.build_index(items)
+    text = " ".join(f"{phrase} {prose(5000 + i, 8)}" for i in range(200)) + f" {phrase} {prose(7, 17)}"
+    h, owner, _ = words.shingles(words.hash_words(next(words.blocks(pa.array([text])))))
+    tracemalloc.start()
+    found = decontamination.match_texts(h, owner, index, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(i, similar) for _, i, similar, _, _ in found] == [(7, 1.0)]
+    assert peak < 200 << 20
+
+
+def test_short_items_are_found_inside_texts(spark):
+    benchmark = spark.createDataFrame([(1, "two words"), (2, "exactly four short words"), (3, "never")], "item_id bigint, text string")
+    texts = ["some Two  words, and two words", "two other words", "all of exactly four short words here", None, ""]
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, texts[r.doc_id][r.start : r.stop]) for r in found} == {(0, 1, "Two  words"), (2, 2, "exactly four short words")}
+
+
 def test_hamming_index_misses_none():
     r = np.random.default_rng(3)
     a, b = (r.integers(0, 2**63, 300, dtype=np.uint64) for _ in range(2))
@@ -201,6 +253,13 @@ def test_a_word_of_any_length_is_hashed_once():
         assert len(set(found.hash.tolist())) == len(set(text.split()))
 
 
+@pytest.mark.parametrize("texts", [["one"], ["one two three"], ["", "a b", "c"], ["a b c d e"]])
+def test_blocks_of_few_words_have_shingles(texts):
+    _, owner, first = words.shingles(words.hash_words(next(words.blocks(pa.array(texts)))))
+    assert owner.tolist() == [i for i, t in enumerate(texts) if t]
+    assert len(set(first.tolist())) == len(owner)
+
+
 def test_lattice_scores(spark, odd_texts, docs, empty):
     made = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     scored = {r.doc_id: r for r in lattice_lm.score_documents(made).collect()}
