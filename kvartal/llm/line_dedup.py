@@ -5,13 +5,13 @@ A folder keeps the state of a growing corpus:
 - ``refs``: which document holds which line, one row per (line key, document)
   and change: 1 when the document came, -1 when it went. This is the exact
   reference count.
-- ``shards``: for each shard of the line keys, a cuckoo filter of all keys
-  held, and the keys that came up again.
+- ``shards``: for each shard of the line keys, a cuckoo filter of the keys
+  held, and the keys that came up again. Shards are split as the corpus grows.
 
-A new line goes past its shard's filter. Most lines are new there and stay
-single; only keys that the filter knows, or that repeat in the batch, are
-counted exactly. Documents can leave again: their lines return to the next
-document that holds them.
+Every line goes past its shard's filter. Most lines are new there and stay
+single; only keys that the filter knows already are listed and counted
+exactly. Documents can leave again: their lines return to the next document
+that holds them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ from kvartal.session import run_folder
 from kvartal.sources.tables import committed_versions, next_version
 
 LEAST_CHARS = 10
-SHARDS = 64
+LEAST_SHARDS = 64
+SHARD_KEYS = 1 << 18
 ASCII_SPACE = b" \t\n\v\f\r"
 REFS = "key binary, doc_id bigint, change int"
-SHARD_ROWS = "shard int, key binary, filter binary"
+SHARD_ROWS = "shards int, shard int, key binary, filter binary"
 
 
 def _key(line: bytes) -> bytes | None:
@@ -67,36 +69,63 @@ def _read(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def _latest_filters(spark: SparkSession, folder: str) -> DataFrame:
     """The shards' filters after the last change; every change writes those of all shards."""
     versions = committed_versions(spark, f"{folder}/shards")
-    rows = _read(spark, f"{folder}/shards", SHARD_ROWS) if not versions else spark.read.schema(SHARD_ROWS).parquet(f"{folder}/shards/{versions[-1]}")
-    return rows.where("filter is not null").select("shard", "filter")
+    rows = spark.read.schema(SHARD_ROWS).parquet(f"{folder}/shards/{versions[-1]}") if versions else spark.createDataFrame([], SHARD_ROWS)
+    return rows.where("filter is not null")
 
 
-def _update_filters(keys: DataFrame, folder: str, remove: bool) -> None:
-    """Take distinct keys into the filters, or out of them; writes the filters and the keys that came up again.
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys that came up again at some time."""
+    return _read(spark, f"{folder}/shards", SHARD_ROWS).where("key is not null").select("key").distinct()
 
-    ``keys`` has the column ``again``: whether the key repeats within its batch.
+
+def _distinct_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each key once per batch, and whether it repeats there, so that a common line doesn't fill its shard."""
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by("key").aggregate([("key", "count")])
+        yield from pa.table({"key": counted["key"], "again": pc.greater(counted["key_count"], 1)}).to_batches()
+
+
+def _update_filters(keys: DataFrame, old: DataFrame, shards: int, folder: str, remove: bool = False) -> None:
+    """Take keys into the ``old`` filters, or out of them; writes the filters and the keys that came up again.
+
+    A task holds one filter and one batch of keys at a time.
     """
     spark = keys.sparkSession
-    sharded = keys.select(F.expr(f"cast(pmod(xxhash64(key), {SHARDS}) as int)").alias("shard"), "key", "again")
-
-    def update(new: pa.Table, old: pa.Table) -> pa.Table:
-        shard = (new if new.num_rows else old).column("shard")[0].as_py()
-        known = CuckooFilter.from_bytes(old.column("filter")[0].as_py() if old.num_rows else None)
-        digests = new.column("key").to_pylist()
-        hashes = np.frombuffer(b"".join(digests), "<u8")[::2].copy()
-        again: list[bytes] = []
-        if remove:
-            known.remove(hashes)
-        elif len(hashes):
-            seen = known.contains(hashes)
-            repeats = seen | np.array(new.column("again"), bool)
-            again = [digests[i] for i in np.flatnonzero(repeats).tolist()]
-            # A new key that passes for a known one isn't added. Should its lookalike be removed, the
-            # filter takes the key for new again, but it stays on the list of keys to count exactly.
-            known.add(hashes[~seen])
-        return pa.table({"shard": pa.array([shard] * (1 + len(again)), pa.int32()), "key": pa.array([None, *again], pa.binary()), "filter": pa.array([known.to_bytes(), *[None] * len(again)], pa.binary())})
-
-    out = sharded.groupBy("shard").cogroup(_latest_filters(spark, folder).groupBy("shard")).applyInArrow(update, SHARD_ROWS)
+    new = keys.select("key").mapInArrow(_distinct_by_batch, "key binary, again boolean")
+    new = new.select(F.expr(f"cast(pmod(xxhash64(key), {shards}) as int)").alias("shard"), "key", "again", F.lit(None).cast("binary").alias("filter"))
+    rows = new.unionByName(old.select("shard", "key", F.lit(False).alias("again"), "filter"))
+
+    def table(shard: int, keys: list[bytes | None], filters: list[bytes | None]) -> pa.RecordBatch:
+        n = len(keys)
+        return pa.RecordBatch.from_arrays([pa.array([shards] * n, pa.int32()), pa.array([shard] * n, pa.int32()), pa.array(keys, pa.binary()), pa.array(filters, pa.binary())], ["shards", "shard", "key", "filter"])
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, known = None, CuckooFilter()
+        for batch in batches:
+            shard_of = np.array(batch.column(0))
+            bounds = [0, *(np.flatnonzero(np.diff(shard_of)) + 1).tolist(), len(shard_of)] if len(shard_of) else []
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                if shard_of[a] != shard:
+                    if shard is not None:
+                        yield table(shard, [None], [known.to_bytes()])
+                    shard, known = int(shard_of[a]), CuckooFilter.from_bytes(batch.column(3)[a].as_py())
+                a += batch.column(3)[a].is_valid
+                digests = batch.column(1).slice(a, b - a).to_pylist()
+                hashes = np.frombuffer(b"".join(digests), "<u8")[::2]
+                if remove:
+                    known.remove(np.unique(hashes))
+                elif len(hashes):
+                    seen = known.contains(hashes)
+                    _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
+                    again = seen | np.array(batch.column(2).slice(a, b - a), bool) | (count[group] > 1)
+                    # A new key that passes for a known one isn't added, but listed. Listed keys are counted exactly for good.
+                    known.add(np.unique(hashes[~seen]))
+                    found = list({digests[i] for i in np.flatnonzero(again).tolist()})
+                    yield table(shard, found, [None] * len(found))
+        if shard is not None:
+            yield table(shard, [None], [known.to_bytes()])
+
+    out = rows.repartition("shard").sortWithinPartitions("shard", F.col("filter").isNull()).mapInArrow(update, SHARD_ROWS)
     out.write.parquet(f"{folder}/shards/{next_version(spark, f'{folder}/shards')}")
 
 
@@ -110,8 +139,15 @@ def add_documents(docs: DataFrame, folder: str) -> None:
     spark = docs.sparkSession
     name = next_version(spark, f"{folder}/refs")
     line_keys(docs).withColumn("change", F.lit(1)).write.parquet(f"{folder}/refs/{name}")
-    new = spark.read.schema(REFS).parquet(f"{folder}/refs/{name}").groupBy("key").agg((F.min("doc_id") != F.max("doc_id")).alias("again"))
-    _update_filters(new, folder, remove=False)
+    refs, old = _read(spark, f"{folder}/refs", REFS), _latest_filters(spark, folder)
+    row = old.select("shards").first()
+    held, shards = refs.count(), LEAST_SHARDS
+    while shards * SHARD_KEYS < held:
+        shards *= 2
+    if row and shards > row[0]:  # more keys than the filters should hold: build new ones from all documents
+        _update_filters(_live(refs), old.limit(0), shards, folder)
+    else:
+        _update_filters(spark.read.schema(REFS).parquet(f"{folder}/refs/{name}"), old, row[0] if row else shards, folder)
 
 
 def remove_documents(ids: DataFrame, folder: str) -> None:
@@ -123,13 +159,17 @@ def remove_documents(ids: DataFrame, folder: str) -> None:
     gone.groupBy("key", "doc_id").agg((-F.sum("change")).cast("int").alias("change")).where("change != 0").write.parquet(f"{folder}/refs/{name}")
     removed = spark.read.schema(REFS).parquet(f"{folder}/refs/{name}").select("key").distinct()
     rest = _live(_read(spark, f"{folder}/refs", REFS).join(removed, "key", "left_semi")).select("key").distinct()
-    _update_filters(removed.join(rest, "key", "left_anti").withColumn("again", F.lit(False)), folder, remove=True)
+    # Listed keys stay in the filters: some were never added, and taking them out could remove a key that looks alike.
+    single = removed.join(rest, "key", "left_anti").join(_listed(spark, folder), "key", "left_anti")
+    old = _latest_filters(spark, folder)
+    row = old.select("shards").first()
+    if row:
+        _update_filters(single, old, row[0], folder, remove=True)
 
 
 def surplus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, key) of every line that a document with a smaller id holds too."""
-    repeated = _read(spark, f"{folder}/shards", SHARD_ROWS).where("key is not null").select("key").distinct()
-    live = _live(_read(spark, f"{folder}/refs", REFS).join(repeated, "key", "left_semi"))
+    live = _live(_read(spark, f"{folder}/refs", REFS).join(_listed(spark, folder), "key", "left_semi"))
     owners = live.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     return live.join(owners.select("key", "owner"), "key").where("doc_id > owner").select("doc_id", "key")
 

@@ -147,6 +147,21 @@ def test_line_dedup_is_reversible(spark, scratch):
     assert dict(line_dedup.drop_surplus_lines(rest, scratch).select("doc_id", "text").collect()) == _without_surplus({d: t for d, t in texts.items() if d >= 20})
 
 
+def test_line_filters_split_as_the_corpus_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LEAST_SHARDS", 2)
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 40)
+    common = "a line that every document holds"
+    texts = {i: f"{common}\n{prose(i, 5)}\n{prose(i % 90, 6)}" for i in range(120)}
+    made = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    shards = []
+    for part in range(3):
+        line_dedup.add_documents(made.where(f"doc_id % 3 = {part}"), scratch)
+        shards.append(line_dedup._latest_filters(spark, scratch).select("shards").distinct().collect()[0][0])
+    assert shards == [4, 8, 16]
+    assert dict(line_dedup.drop_surplus_lines(made, scratch).select("doc_id", "text").collect()) == _without_surplus(texts)
+    assert line_dedup._listed(spark, scratch).count() < 60  # single lines aren't counted exactly
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
     r, texts = random.Random(6), []
     for family in range(12):
