@@ -35,21 +35,24 @@ FOLDS = 10
 FREQUENT_WORDS = 1 << 17
 EM_ROUNDS = 2
 COUNTED_AT_ONCE = 16 << 20
-LONGEST_PIECE = 16
 
 _U = np.uint64
 
 
 class Pieces(NamedTuple):
-    """Subwords by ascending hash, with the natural logarithm of their probability; ``likely`` is a bit table of the hashes."""
+    """Subwords by ascending hash, with the natural logarithm of their probability.
+
+    ``likely`` is a bit table of the hashes, ``lengths`` has all lengths in bytes, ascending.
+    """
 
     hash: np.ndarray
     score: np.ndarray
     likely: np.ndarray
+    lengths: np.ndarray
 
 
 def read_pieces(path: str) -> Pieces:
-    """Pieces of a byte-level vocabulary of up to ``LONGEST_PIECE`` bytes, scored by their place in it.
+    """Pieces of a byte-level vocabulary, scored by their place in it.
 
     A leading space marks a word's start. Pieces with other white space or the
     letters A to Z can't occur and are left out. All other single bytes are pieces.
@@ -61,8 +64,13 @@ def read_pieces(path: str) -> Pieces:
     pieces = {bytes([b]): 50_000 for b in range(256) if not 65 <= b <= 90}
     for token, rank in Tokenizer.from_file(path).get_vocab(with_added_tokens=False).items():
         piece = bytes(names[c] for c in token)
-        if len(piece) <= LONGEST_PIECE and piece == piece.lower() and not piece[1:].translate(None, bytes(range(9, 14)) + b" ") != piece[1:]:
+        if piece == piece.lower() and not piece[1:].translate(None, bytes(range(9, 14)) + b" ") != piece[1:]:
             pieces[piece] = rank
+    return rank_pieces(pieces)
+
+
+def rank_pieces(pieces: dict[bytes, int]) -> Pieces:
+    """Pieces with a probability that falls with their rank."""
     ordered = list(pieces)
     data, length = np.frombuffer(b"".join(ordered), np.uint8), np.array([len(p) for p in ordered])
     start = np.cumsum(length) - length
@@ -72,7 +80,7 @@ def read_pieces(path: str) -> Pieces:
     weight = 1.0 / (np.array(list(pieces.values()))[order] + 10.0)
     likely = np.zeros(1 << 22, bool)
     likely[(h & _U((1 << 22) - 1)).astype(np.int64)] = True
-    return Pieces(h[order], np.log(weight / weight.sum()), likely)
+    return Pieces(h[order], np.log(weight / weight.sum()), likely, np.unique(length))
 
 
 class Lattice(NamedTuple):
@@ -92,11 +100,14 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
     begin = np.repeat(block.offsets[:-1], size)
     total, inverse = prefix_hashes(block.data)
     starts, ends, found = [], [], []
-    for length in range(1, min(LONGEST_PIECE, int(size.max(initial=0))) + 1):
-        at = np.flatnonzero(np.arange(length, n + length) <= stop)
-        h = mix((total[at + length] - total[at]) * inverse[at] + _U(length))
+    room = np.arange(n)
+    for length in pieces.lengths.tolist():
+        room = room[room + length <= stop[room]]
+        if not len(room):
+            break
+        h = mix((total[room + length] - total[room]) * inverse[room] + _U(length))
         may = pieces.likely[(h & _U((1 << 22) - 1)).astype(np.int64)]
-        at, h = at[may], h[may]
+        at, h = room[may], h[may]
         place = np.minimum(np.searchsorted(pieces.hash, h), len(pieces.hash) - 1)
         hit = pieces.hash[place] == h
         starts.append(at[hit])

@@ -275,6 +275,24 @@ def test_blocks_of_few_words_have_shingles(texts):
     assert len(set(first.tolist())) == len(owner)
 
 
+def test_lattice_sums_over_all_segmentations():
+    ranks = {p.encode(): i for i, p in enumerate([" ", "a", "b", "ab", " a", "ba", "bab", " abab", "abababababababababab"])}
+    pieces = lattice_lm.rank_pieces(ranks)
+    weight = {p: 1 / (r + 10) for p, r in ranks.items()}
+    total = sum(weight.values())
+
+    def spellings(word):
+        return [[]] if not word else [[p, *rest] for p in ranks if word.startswith(p) for rest in spellings(word[len(p) :])]
+
+    texts = [" a", " abab", " babba", " " + "ab" * 10, " c"]
+    block = next(words.blocks(pa.array(texts)))
+    found = lattice_lm.forward(lattice_lm.build_lattice(block, pieces), pieces.score, block.offsets)[len(block.data) :]
+    for text, score in zip(texts, found, strict=True):
+        assert np.exp(score) == pytest.approx(sum(np.prod([weight[p] / total for p in s]) for s in spellings(text.encode())), rel=1e-9)
+    used = lattice_lm.expected_counts(next(words.blocks(pa.array([" " + "ab" * 10]))), pieces)
+    assert (used > 0).sum() == len(ranks)
+
+
 def test_lattice_scores(spark, odd_texts, docs, empty):
     made = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     scored = {r.doc_id: r for r in lattice_lm.score_documents(made).collect()}
