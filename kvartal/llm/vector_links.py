@@ -3,9 +3,9 @@
 Vectors lie in inverted lists around coarse centroids, as codes: for each
 subspace, the codeword nearest to what is left of the vector after its
 centroid. A query looks into every list that can hold a linked vector. There,
-its distance to each coded vector, with the known coding error, rules out
-vectors without missing one. The rest are compared by exact cosine in double
-precision.
+its distance to each coded vector is a sum of table entries, one for each
+subspace. With the known coding error, it rules out vectors without missing
+one. The rest are compared by exact cosine in double precision.
 
 Equal vectors are searched once, and so is each pair. Lists lie together on
 shelves, so that a query travels once for many lists. Shelves that hold many
@@ -17,6 +17,7 @@ vector, never its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -88,11 +89,12 @@ def lists_in_reach(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np
     return own, distance - distance[np.arange(len(x)), own][:, None] <= 2 * apart * np.sqrt(2 - 2 * COSINE) + 1e-6
 
 
-def encode(x: np.ndarray, own: np.ndarray, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, coding error) of unit vectors in the lists ``own``."""
+def encode(x: np.ndarray, own: np.ndarray, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, coding error, squared length of the coded vector) of unit vectors in the lists ``own``."""
     rest = x - quantiser.centroids[own]
     codes = np.column_stack([squared_distances(part, quantiser.codewords[i, :, : part.shape[1]]).argmin(1) for i, part in enumerate(_split(rest))])
-    return codes.astype(np.uint8), np.linalg.norm(x - decode(own, codes, quantiser), axis=1)
+    coded = decode(own, codes, quantiser)
+    return codes.astype(np.uint8), np.linalg.norm(x - coded, axis=1), (coded * coded).sum(1)
 
 
 def decode(own: np.ndarray, codes: np.ndarray, quantiser: Quantiser) -> np.ndarray:
@@ -111,16 +113,33 @@ def shelve(sizes: np.ndarray) -> np.ndarray:
     return shelves
 
 
-def link_block(queries: np.ndarray, members: np.ndarray, coded: np.ndarray, errors: np.ndarray) -> np.ndarray:
-    """Matrix of the pairs (query, member) with a cosine of at least ``COSINE``; ``coded`` has the members as decoded."""
+class Coded(NamedTuple):
+    """Members of lists: their list, codes, coding error and the squared length of the vector that the codes stand for."""
+
+    own: np.ndarray
+    codes: np.ndarray
+    error: np.ndarray
+    square: np.ndarray
+
+
+def coded_distances(queries: np.ndarray, coded: Coded, quantiser: Quantiser) -> np.ndarray:
+    """Squared distances (members by queries) of unit vectors to coded ones, from tables of products with centroids and codewords."""
+    lists, place = np.unique(coded.own, return_inverse=True)
+    product = (quantiser.centroids[lists].astype(np.float32) @ queries.T)[place]
+    for i, part in enumerate(_split(queries)):
+        product += (quantiser.codewords[i, :, : part.shape[1]].astype(np.float32) @ part.T)[coded.codes[:, i]]
+    return (1 + coded.square).astype(np.float32)[:, None] - 2 * product
+
+
+def link_block(queries: np.ndarray, members: np.ndarray, coded: Coded, quantiser: Quantiser) -> np.ndarray:
+    """Matrix of the pairs (query, member) with a cosine of at least ``COSINE``."""
     linked = np.zeros((len(queries), len(members)), bool)
-    reach = ((np.sqrt(2 - 2 * COSINE) + errors) ** 2 + 1e-4).astype(np.float32)  # more than single precision is off by
-    coded = coded.astype(np.float32)
+    reach = ((np.sqrt(2 - 2 * COSINE) + coded.error) ** 2 + 1e-4).astype(np.float32)  # more than single precision is off by
     for at in range(0, len(queries), 128):
         q = queries[at : at + 128]
-        may = squared_distances(q.astype(np.float32), coded) <= reach
-        column = np.flatnonzero(may.any(0))
-        linked[at : at + 128, column] = may[:, column] & (q @ members[column].T >= COSINE)
+        may = coded_distances(q.astype(np.float32), coded, quantiser) <= reach[:, None]
+        row = np.flatnonzero(may.any(1))
+        linked[at : at + 128, row] = may[row].T & (q @ members[row].T >= COSINE)
     return linked
 
 
@@ -134,29 +153,12 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def link_vectors(vectors: DataFrame) -> DataFrame:
-    """Link vectors with a cosine of at least ``COSINE``.
-
-    ``vectors`` has vec_id and embedding. Returns one row per row with a vec_id:
-    vec_id, n_links (other vectors linked directly), component_id (the smallest
-    vec_id that links lead to) and kept (whether that is the row's own). Null
-    vectors, zero vectors, those with null or non-finite components, and those of
-    another length than most link with nothing.
-
-    The quantiser is fitted on at most ``SAMPLE`` vectors. Every vector is indexed
-    and searched, and no link is missed.
-    """
-    spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "vector_links")
-    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = "exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    usable = vectors.where("embedding is not null").where(sound)
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (length.n if length else 0))
-    usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).write.parquet(f"{folder}/distinct")
+def _link_equal_lengths(vectors: DataFrame, folder: str) -> DataFrame:
+    """(embedding, n, component) of the distinct vectors: their links, and the smallest vec_id that links lead to."""
+    spark = vectors.sparkSession
+    vectors.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     n = distinct.count()
-    if n == 0:
-        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = _unit(pa.array([r.embedding for r in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").collect()]))
     quantiser = fit(sample, int(min(MAX_LISTS, max(1, len(sample) // 16), -(-n // LIST_SIZE))))
     shelves = shelve(np.bincount(squared_distances(sample, quantiser.centroids).argmin(1), minlength=len(quantiser.centroids)) * (n / len(sample)))
@@ -167,20 +169,20 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
                 part = batch.slice(at, 1024)
                 x = _unit(part.column(0))
                 own, reach = lists_in_reach(x, quantiser.centroids)
-                codes, error = encode(x, own, quantiser)
+                codes, error, square = encode(x, own, quantiser)
                 home = shelves[own]
                 # a pair on two shelves is found from the lower one
                 probes = [np.unique(shelves[lists & (shelves >= shelf)]) for lists, shelf in zip(reach, home, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(home), pa.array(own), pa.array([v.tobytes() for v in x]), pa.array([c.tobytes() for c in codes]), pa.array(error), pa.array(probes, pa.list_(pa.int64()))], ["id", "copies", "shelf", "list", "vector", "codes", "error", "probes"])
+                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(home), pa.array(own), pa.array([v.tobytes() for v in x]), pa.array([c.tobytes() for c in codes]), pa.array(error), pa.array(square), pa.array(probes, pa.list_(pa.int64()))], ["id", "copies", "shelf", "list", "vector", "codes", "error", "square", "probes"])
 
-    distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, shelf bigint, list bigint, vector binary, codes binary, error double, probes array<bigint>").write.parquet(f"{folder}/index")
+    distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, shelf bigint, list bigint, vector binary, codes binary, error double, square double, probes array<bigint>").write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
     queries = spark.read.parquet(f"{folder}/index").select("id", "copies", F.col("shelf").alias("home"), "vector", F.explode("probes").alias("shelf"))
     count = F.ceil(F.count("*") / BLOCK)
     searched = indexed.select(F.explode("probes").alias("shelf")).groupBy("shelf").agg(count.alias("q"))
     sizes = F.broadcast(indexed.groupBy("shelf").agg(count.alias("m")).join(searched, "shelf"))  # a row for each shelf
     left = queries.join(sizes, "shelf").select("shelf", block_of("id", "q").alias("i"), every_block("m").alias("j"), "id", "copies", "home", "vector")
-    right = indexed.join(sizes, "shelf").select("shelf", every_block("q").alias("i"), block_of("id", "m").alias("j"), "id", "copies", "list", "vector", "codes", "error")
+    right = indexed.join(sizes, "shelf").select("shelf", every_block("q").alias("i"), block_of("id", "m").alias("j"), "id", "copies", "list", "vector", "codes", "error", "square")
     out = ["id", "n", "label"]
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -188,8 +190,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
             return pa.table([pa.array([], pa.int64())] * 3, out)
         x, y = _matrix(a["vector"], float), _matrix(b["vector"], float)
         ids, others = np.array(a["id"], np.int64), np.array(b["id"], np.int64)
-        coded = decode(np.array(b["list"], np.int64), _matrix(b["codes"], np.uint8), quantiser)
-        linked = link_block(x, y, coded, np.array(b["error"], float))
+        coded = Coded(np.array(b["list"], np.int64), _matrix(b["codes"], np.uint8), np.array(b["error"], float), np.array(b["square"], float))
+        linked = link_block(x, y, coded, quantiser)
         linked &= ids[:, None] != others
         n = linked @ np.array(b["copies"], np.int64)
         away = np.array(a["home"], np.int64) != b["shelf"][0].as_py()  # these pairs aren't searched from the other side
@@ -203,7 +205,29 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     links = spark.read.parquet(f"{folder}/links")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("label").alias("b")), f"{folder}/groups")
     found = distinct.join(links.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    found = found.select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
+    return found.select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
+
+
+def link_vectors(vectors: DataFrame) -> DataFrame:
+    """Link vectors with a cosine of at least ``COSINE``.
+
+    ``vectors`` has vec_id and embedding. Returns one row per row with a vec_id:
+    vec_id, n_links (other vectors linked directly), component_id (the smallest
+    vec_id that links lead to) and kept (whether that is the row's own). Null
+    vectors, zero vectors and those with null or non-finite components link with
+    nothing. Vectors link only with those of their length; each length has an index.
+
+    A quantiser is fitted on at most ``SAMPLE`` vectors. Every vector is indexed
+    and searched, and no link is missed.
+    """
+    folder = run_folder(vectors.sparkSession, "vector_links")
+    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    sound = "exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    usable = vectors.where("embedding is not null").where(sound)
+    lengths = [row.n for row in usable.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.unionByName, [_link_equal_lengths(usable.where(F.size("embedding") == n), f"{folder}/{n}") for n in lengths])
     return vectors.join(found, "embedding", "left").select("vec_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"), F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 

@@ -4,7 +4,7 @@ import numpy as np
 
 from kvartal.llm.components import connected_components
 from kvartal.llm.cuckoo import CuckooFilter
-from kvartal.llm.vector_links import COSINE, link_vectors
+from kvartal.llm.vector_links import COSINE, Coded, coded_distances, decode, encode, fit, link_vectors, lists_in_reach, squared_distances
 
 
 def _groups(n, pairs):
@@ -32,6 +32,23 @@ def test_vector_links_match_all_pairs(spark):
     assert link_vectors(spark.createDataFrame(rows[600:], "vec_id bigint, embedding array<double>")).where("n_links = 0").count() == 7
 
 
+def test_each_length_has_its_links(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 0.1, 0.0]), (2, [0.0, 0.0, 1.0]), (3, [1.0, 2.0]), (4, [1.0, 2.0]), (5, [1.0, 0.0]), (6, [-3.0]), (7, [1.0]), (8, [5.0])]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).orderBy("vec_id").collect()
+    assert [r.n_links for r in got] == [1, 1, 0, 1, 1, 0, 0, 1, 1]
+    assert [r.component_id for r in got] == [0, 0, 2, 3, 3, 5, 6, 7, 7]
+
+
+def test_tables_give_the_distances_of_decoded_vectors():
+    x = np.random.default_rng(5).normal(size=(300, 21))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    quantiser = fit(x, 6)
+    own, _ = lists_in_reach(x, quantiser.centroids)
+    codes, error, square = encode(x, own, quantiser)
+    got = coded_distances(x[:40].astype(np.float32), Coded(own, codes, error, square), quantiser)
+    assert np.allclose(got.T, squared_distances(x[:40], decode(own, codes, quantiser)), atol=1e-5)
+
+
 def test_a_large_group_of_near_copies_is_linked_throughout(spark):
     r = np.random.default_rng(4)
     near = np.eye(16)[0] + 0.03 * r.normal(size=(10_500, 16))
