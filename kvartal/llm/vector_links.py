@@ -10,8 +10,9 @@ one. The rest are compared by exact cosine in double precision.
 Equal vectors are searched once, and so is each pair. Lists lie together on
 shelves, so that a query travels once for many lists. Shelves that hold many
 vectors, or that many queries look into, are cut into blocks, so a task only
-ever holds two blocks. A block pair returns counts and a spanning label per
-vector, never its pairs.
+ever holds two blocks. Blocks grow with the number of vectors as long as two fit
+a task, so each vector travels to a few tasks however many there are. A block
+pair returns counts and spanning labels, never its pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ MAX_LISTS = 4_096
 SUBSPACES = 8
 CODEWORDS = 256
 BLOCK = 2_048
+BLOCKS = 16
+BLOCK_BYTES = 16 << 20
 PASSES = 8
 
 
@@ -103,11 +106,16 @@ def decode(own: np.ndarray, codes: np.ndarray, quantiser: Quantiser) -> np.ndarr
     return quantiser.centroids[own] + np.column_stack([quantiser.codewords[i, codes[:, i], :width] for i, width in enumerate(widths)])
 
 
-def shelve(sizes: np.ndarray) -> np.ndarray:
-    """The shelf of each list; lists share one as long as it holds well under ``BLOCK`` vectors."""
+def block_size(n: int, width: int) -> int:
+    """Vectors in a block: about ``BLOCKS`` blocks hold all ``n`` vectors, unless a block would take over ``BLOCK_BYTES``."""
+    return max(BLOCK, min(-(-n // BLOCKS), BLOCK_BYTES // (8 * width)))
+
+
+def shelve(sizes: np.ndarray, block: int) -> np.ndarray:
+    """The shelf of each list; lists share one as long as it holds well under ``block`` vectors."""
     shelves, shelf, held = np.zeros(len(sizes), np.int64), 0, 0.0
     for i, size in enumerate(sizes.tolist()):
-        if held and held + size > 0.8 * BLOCK:
+        if held and held + size > 0.8 * block:
             shelf, held = shelf + 1, 0.0
         shelves[i], held = shelf, held + size
     return shelves
@@ -143,6 +151,46 @@ def link_block(queries: np.ndarray, members: np.ndarray, coded: Coded, quantiser
     return linked
 
 
+class Side(NamedTuple):
+    """The vectors of a block with their ids, and how many links each brings to a vector of the other block."""
+
+    vectors: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
+
+
+def link_blocks(queries: Side, members: Side, coded: Coded, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id, links, label) for two blocks: the labels lead from each linked vector to all that it is linked with.
+
+    Works on ``BLOCK`` queries and ``BLOCK`` members at a time, and skips queries that look into none of the members' lists.
+    """
+    order = np.argsort(coded.own, kind="stable")
+    members, coded = Side(*(v[order] for v in members)), Coded(*(v[order] for v in coded))
+    n, n_members = np.zeros(len(queries.ids), np.int64), np.zeros(len(members.ids), np.int64)
+    low, low_members = queries.ids.copy(), members.ids.copy()
+    replaced = [np.zeros((0, 2), np.int64)]
+    for at in range(0, len(low), BLOCK):
+        _, reach = lists_in_reach(queries.vectors[at : at + BLOCK], quantiser.centroids)
+        for start in range(0, len(low_members), BLOCK):
+            some = slice(start, start + BLOCK)
+            rows = at + np.flatnonzero(reach[:, np.unique(coded.own[some])].any(1))
+            linked = link_block(queries.vectors[rows], members.vectors[some], Coded(*(v[some] for v in coded)), quantiser)
+            linked &= queries.ids[rows][:, None] != members.ids[some]
+            if not linked.any():
+                continue
+            n[rows] += linked @ members.copies[some]
+            n_members[some] += queries.copies[rows] @ linked
+            for labels, ids, part, new in zip((low, low_members), (queries.ids, members.ids), (rows, some), spanning_labels(linked, low[rows], low_members[some]), strict=True):
+                # a label that gives way to a smaller one leads there, for all others that have it
+                lost = (labels[part] != new) & (labels[part] != ids[part])
+                replaced.append(np.unique(np.column_stack([labels[part][lost], new[lost]]), axis=0))
+                labels[part] = new
+    chain = np.unique(np.concatenate(replaced), axis=0)
+    ids, links, labels = np.r_[queries.ids, members.ids], np.r_[n, n_members], np.r_[low, low_members]
+    kept = (links > 0) | (labels != ids)
+    return np.r_[ids[kept], chain[:, 0]], np.r_[links[kept], np.zeros(len(chain), np.int64)], np.r_[labels[kept], chain[:, 1]]
+
+
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
@@ -161,7 +209,8 @@ def _link_equal_lengths(vectors: DataFrame, folder: str) -> DataFrame:
     n = distinct.count()
     sample = _unit(pa.array([r.embedding for r in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").collect()]))
     quantiser = fit(sample, int(min(MAX_LISTS, max(1, len(sample) // 16), -(-n // LIST_SIZE))))
-    shelves = shelve(np.bincount(squared_distances(sample, quantiser.centroids).argmin(1), minlength=len(quantiser.centroids)) * (n / len(sample)))
+    block = block_size(n, sample.shape[1])
+    shelves = shelve(np.bincount(squared_distances(sample, quantiser.centroids).argmin(1), minlength=len(quantiser.centroids)) * (n / len(sample)), block)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +227,7 @@ def _link_equal_lengths(vectors: DataFrame, folder: str) -> DataFrame:
     distinct.select("embedding", "id", "copies").mapInArrow(index, "id bigint, copies bigint, shelf bigint, list bigint, vector binary, codes binary, error double, square double, probes array<bigint>").write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
     queries = spark.read.parquet(f"{folder}/index").select("id", "copies", F.col("shelf").alias("home"), "vector", F.explode("probes").alias("shelf"))
-    count = F.ceil(F.count("*") / BLOCK)
+    count = F.ceil(F.count("*") / block)
     searched = indexed.select(F.explode("probes").alias("shelf")).groupBy("shelf").agg(count.alias("q"))
     sizes = F.broadcast(indexed.groupBy("shelf").agg(count.alias("m")).join(searched, "shelf"))  # a row for each shelf
     left = queries.join(sizes, "shelf").select("shelf", block_of("id", "q").alias("i"), every_block("m").alias("j"), "id", "copies", "home", "vector")
@@ -188,17 +237,11 @@ def _link_equal_lengths(vectors: DataFrame, folder: str) -> DataFrame:
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
         if not a.num_rows or not b.num_rows:
             return pa.table([pa.array([], pa.int64())] * 3, out)
-        x, y = _matrix(a["vector"], float), _matrix(b["vector"], float)
-        ids, others = np.array(a["id"], np.int64), np.array(b["id"], np.int64)
-        coded = Coded(np.array(b["list"], np.int64), _matrix(b["codes"], np.uint8), np.array(b["error"], float), np.array(b["square"], float))
-        linked = link_block(x, y, coded, quantiser)
-        linked &= ids[:, None] != others
-        n = linked @ np.array(b["copies"], np.int64)
         away = np.array(a["home"], np.int64) != b["shelf"][0].as_py()  # these pairs aren't searched from the other side
-        n_others = np.where(away, np.array(a["copies"], np.int64), 0) @ linked
-        low, low_others = spanning_labels(linked, ids, others)
-        some, moved = n > 0, (n_others > 0) | (low_others != others)
-        return pa.table([pa.array(np.r_[ids[some], others[moved]]), pa.array(np.r_[n[some], n_others[moved]]), pa.array(np.r_[low[some], low_others[moved]])], out)
+        queries = Side(_matrix(a["vector"], float), np.array(a["id"], np.int64), np.where(away, np.array(a["copies"], np.int64), 0))
+        members = Side(_matrix(b["vector"], float), np.array(b["id"], np.int64), np.array(b["copies"], np.int64))
+        coded = Coded(np.array(b["list"], np.int64), _matrix(b["codes"], np.uint8), np.array(b["error"], float), np.array(b["square"], float))
+        return pa.table([pa.array(v) for v in link_blocks(queries, members, coded, quantiser)], out)
 
     keys = ["shelf", "i", "j"]
     left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "id bigint, n bigint, label bigint").write.parquet(f"{folder}/links")

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 
+from kvartal.llm import vector_links
 from kvartal.llm.components import connected_components
 from kvartal.llm.cuckoo import CuckooFilter
-from kvartal.llm.vector_links import COSINE, Coded, coded_distances, decode, encode, fit, link_vectors, lists_in_reach, squared_distances
+from kvartal.llm.vector_links import COSINE, Coded, Side, block_size, coded_distances, decode, encode, fit, link_blocks, link_vectors, lists_in_reach, squared_distances
 
 
 def _groups(n, pairs):
@@ -57,6 +58,28 @@ def test_a_large_group_of_near_copies_is_linked_throughout(spark):
     assert (got.n_links == 10_499).all() and (got.component_id == 0).all() and got.kept.sum() == 1
 
 
+def test_vectors_travel_to_few_tasks_however_many_there_are():
+    assert [-(-n // block_size(n, 64)) for n in (30_000, 120_000, 480_000)] == [15, 16, 16]
+    assert block_size(10**9, 64) * 64 * 8 <= 16 << 20 and block_size(10**9, 10**6) == 2_048
+
+
+def test_blocks_searched_in_parts_keep_all_links(monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 16)
+    r = np.random.default_rng(8)
+    x = r.normal(size=(25, 12))[r.integers(0, 25, 300)] + 0.3 * r.normal(size=(300, 12))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    quantiser, ids, copies = fit(x, 9), r.permutation(300), r.integers(1, 4, 300)
+    own, _ = lists_in_reach(x, quantiser.centroids)
+    coded = Coded(own[140:], *(v[140:] for v in encode(x, own, quantiser)))
+    got, n, label = link_blocks(Side(x[:140], ids[:140], copies[:140]), Side(x[140:], ids[140:], copies[140:]), coded, quantiser)
+    linked = x[:140] @ x[140:].T >= COSINE
+    links = np.zeros(300, int)
+    np.add.at(links, got, n)
+    assert linked.any() and (links[ids] == np.r_[linked @ copies[140:], copies[:140] @ linked]).all()
+    want = _groups(300, [(ids[i], ids[140 + j]) for i, j in np.argwhere(linked)])
+    assert _groups(300, zip(got.tolist(), label.tolist(), strict=True)) == want
+
+
 def test_components_of_chains_and_stars(spark, scratch):
     r = random.Random(3)
     pairs = [(r.randrange(200), r.randrange(200)) for _ in range(120)] + [(i, i + 1) for i in range(200, 260)] + [(299, i) for i in range(270, 299)]
