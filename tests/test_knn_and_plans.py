@@ -44,6 +44,16 @@ def _data(spark, seed=3):
     return train, queries, spark.createDataFrame(train, schema_t), spark.createDataFrame(queries, schema_q)
 
 
+def test_queries_and_training_rows_meet_without_a_broadcast(spark, scratch):
+    z = ["z_a", "z_b"]
+    spark.range(50).selectExpr("id as key", "id as price", "id / 7D as z_a", "id / 9D as z_b").write.parquet(f"{scratch}/train")
+    spark.range(20).selectExpr("id as _q", "id / 5D as z_a", "id / 6D as z_b").write.parquet(f"{scratch}/pending")
+    pairs = knn._cell_pairs(spark.read.parquet(f"{scratch}/train"), spark.read.parquet(f"{scratch}/pending"), 1.0, z, "key", "price")
+    want = {(q, t) for q in range(20) for t in range(50) if (q / 5 - t / 7) ** 2 + (q / 6 - t / 9) ** 2 <= 1}
+    assert want <= {(r["_q"], r["key"]) for r in pairs.collect()}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("grid_rounds", [0, 1, 3])
 def test_knn_is_exact(spark, scratch, monkeypatch, grid_rounds):
     monkeypatch.setattr(knn, "GRID_ROUNDS", grid_rounds)
