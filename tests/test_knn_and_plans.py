@@ -126,3 +126,16 @@ def test_dedup_limits_before_the_exchange_and_prunes_columns(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<source_file:string,line_no:int,url:string>" in scan
+
+
+def test_only_rows_of_chosen_listings_are_shuffled_whole(spark):
+    rows = [("1", i % 6, f"1_2025-05-1{i % 3}_12-00.csv", i) for i in range(24)]
+    keyed = spark.createDataFrame(rows, "segment string, url_id bigint, source_file string, line_no int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large for the planner's choice
+    try:
+        newest = training.newest_of_largest_ids(keyed, 2)
+        assert "BroadcastHashJoin" in newest._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.url_id, r.line_no) for r in newest.collect()) == [(4, 22), (5, 23)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
