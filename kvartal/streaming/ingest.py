@@ -19,12 +19,13 @@ def store_new_lines(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Add a micro-batch's lines that the table below ``out_dir``/conformed doesn't hold yet, as one part of it.
 
     Redelivered lines are found per file: only parts that hold lines of a file that has come
-    again are looked at. Writing the same batch again changes nothing.
+    again are looked at. Writing the same batch again changes nothing. The lines of a file stay
+    together, as they are much alike and so take less room, and get their keys after the shuffle.
     """
     spark, name = batch.sparkSession, TB.version_name(batch_id)
     if name in TB.committed_versions(spark, f"{out_dir}/files"):
         return
-    rows = keyed_rows(batch).dropDuplicates(LINE).select(*CONFORMED_COLUMNS)
+    rows = keyed_rows(batch.repartition("source_file").dropDuplicates(LINE)).select(*CONFORMED_COLUMNS)
     known = [f"{out_dir}/files/{v}" for v in TB.committed_versions(spark, f"{out_dir}/files")]
     if known:
         files = spark.read.schema("source_file string, part string").parquet(*known)

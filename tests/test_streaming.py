@@ -48,6 +48,18 @@ def test_ingest_is_independent_of_batches_and_restarts(spark, odd, scratch):
     assert again.count() == first.count()
 
 
+def test_ingested_lines_of_a_file_stay_together(spark, odd, scratch):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.store_new_lines(spark.read.parquet(os.path.join(odd, "listing_rows.parquet")), 0, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    stored = spark.read.parquet(f"{scratch}/conformed/v00000000").select("source_file", "_metadata.file_path").distinct()
+    assert stored.select("file_path").distinct().count() > 1
+    assert stored.count() == stored.select("source_file").distinct().count()
+
+
 def test_outcome_counts_stream_equals_batch(spark, odd, scratch):
     split_dir = _tables_copy(odd, os.path.join(scratch, "split"), {"price_requests": 3})
     out = os.path.join(scratch, "o")
