@@ -89,7 +89,8 @@ def update_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     before = TB.latest_path(spark, f"{out_dir}/counts")
     if before is not None:
         counts = counts.unionByName(spark.read.parquet(before).where(~F.col("day").isin(days)))
-    TB.commit(counts.coalesce(1), f"{out_dir}/counts", name)
+    # Few rows are left, so one file holds them. Merging partitions without a shuffle would have one task count all of them.
+    TB.commit(counts.repartition(1), f"{out_dir}/counts", name)
 
 
 def stream_request_outcome_counts(

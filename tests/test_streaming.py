@@ -70,6 +70,16 @@ def test_outcome_counts_stream_equals_batch(spark, odd, scratch):
     assert rows_of(restarted.collect()) == rows_of(batch.collect())
 
 
+def test_no_single_task_counts_all_outcomes(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(stream_requests.TB, "commit", lambda df, root, name: written.append(df))
+    batch = spark.sql("select date'2026-05-01' day, 'ok' outcome, 'a' user_name, 2L requests")
+    stream_requests.update_counts(batch, 0, scratch)
+    assert [tuple(r)[1:] for r in written[0].collect()] == [("ok", 2, 1)]
+    # The one file is made by a shuffle of finished counts ("true"), not by one task that merges all partitions.
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().startswith("Repartition 1, true")
+
+
 def test_score_stream_answers_every_request_once(spark, odd, scratch):
     split_dir = _tables_copy(odd, os.path.join(scratch, "split"), {"price_requests": 3})
     out = os.path.join(scratch, "s")
