@@ -208,3 +208,10 @@ def test_replay_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
     resumed = TB.replay_daily_batches(spark, odd, days_per_unit=30, out_dir=out)
     assert [c.kind for c in LD.open_tables(spark, out).commits][:4] == done
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_tasks_read_small_parts_of_a_table(spark, odd, scratch):
+    """A merge sorts all rows that a task has read, so a task must not get too many."""
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    TB.upsert_raw_listings(spark, odd, out_dir=scratch)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) <= 32 * 2**20
