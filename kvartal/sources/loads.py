@@ -25,6 +25,7 @@ table. What a stopped job left behind has no entry and is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -41,6 +42,8 @@ FILES = "source_file string, lines bigint, _batch int"
 STATE = "struct<rooms_count:int,floor:int,floors_count:int,total_meters:double,price:bigint>"
 REFRESHED = f"{S.KEY} bigint, _step string, _batch int, _state {STATE}"
 COMMIT = "seq int, kind string, label string, path string, first_order string, last_order string, first_step string, repeated boolean, base int"
+#: What a processed row takes from the first row of its listing.
+FIXED_STATE = [c for c in M.STATE_COLUMNS if c not in S.UPDATED_ON_CONFLICT]
 #: Loads that readers merge before whole tables are stored again.
 COMPACT_AFTER = 60
 
@@ -97,12 +100,17 @@ def applied_files(tables: Tables) -> DataFrame:
     return files.groupBy("source_file").agg(F.max_by("lines", "_batch").alias("lines"), F.max("_batch").alias("_batch"))
 
 
-def load_files(tables: Tables, rows: DataFrame, order: Column, step: Column, load_date: Column, part: Column | None = None) -> Tables:
+def load_files(
+    tables: Tables, rows: DataFrame, order: Column, step: Column, load_date: Column, part: Column | None = None, then: Callable[[Tables], Tables] | None = None
+) -> Tables:
     """Apply the files among ``rows`` that the tables don't hold yet, or of which more lines have come.
 
     ``rows``: conformed listing rows with their key, ``source_file`` and ``line_no``. ``order`` (text) places a file
     among all others, ``step`` (text) names the load step it belongs to, ``load_date`` is given to new listings;
-    all three depend on the file only. Files of one ``part`` (text) are committed together, parts in order.
+    all three depend on the file only. Files of one ``part`` (text) are committed together, parts in order,
+    and ``then`` is applied to the tables after each part.
+
+    The lines of a file meet in one task, so all rows are shuffled once, however many parts there are.
     """
     spark, known = tables.spark, applied_files(tables)
     if tables.of("load"):
@@ -112,7 +120,7 @@ def load_files(tables: Tables, rows: DataFrame, order: Column, step: Column, loa
     path = f"{tables.root}/changes/{uuid.uuid4().hex}"
     batch = tables.commits[-1].seq + 1 if tables.commits else 1
     placed = rows.withColumns({"_order": order, "_step": step, "_load_date": load_date.cast("timestamp_ntz"), "part": part if part is not None else F.lit("all")})
-    changes = placed.groupBy("source_file", S.KEY, "_order", "_step", "_load_date", "part").agg(
+    changes = placed.repartition("source_file").groupBy("source_file", S.KEY, "_order", "_step", "_load_date", "part").agg(
         F.min_by(F.struct(*M.FIXED_COLUMNS), "line_no").alias("_first"),
         F.max_by(F.struct(*S.UPDATED_ON_CONFLICT), "line_no").alias("_last"),
         F.size(F.collect_set("line_no")).cast("bigint").alias("lines"),
@@ -130,6 +138,7 @@ def load_files(tables: Tables, rows: DataFrame, order: Column, step: Column, loa
     )
     for s in sorted(stats.collect(), key=lambda s: s["part"]):
         tables = _commit(tables, "load", path, s["part"], s, s.known > 0)
+        tables = then(tables) if then else tables
     return tables
 
 
@@ -193,19 +202,22 @@ def refresh(tables: Tables) -> Tables:
     if not loads or (earlier and earlier[-1].seq > loads[-1].seq):
         return tables
     first_step = min(c.first_step for c in loads) if base == 0 else ""
-    changes, raw = _changes(tables), M.conform_raw(_stored(tables, "raw", base))
+    changes = _changes(tables).select(S.KEY, "_step", "_order", *M.STATE_COLUMNS)
+    raw = M.conform_raw(_stored(tables, "raw", base)).select(S.KEY, *M.STATE_COLUMNS)
     goes_on = bool(earlier) and (earlier[-1].base, earlier[-1].first_step) == (base, first_step)
     if goes_on:
         fresh = [f"{c.path}/rows/part={c.label}" for c in loads if c.seq > earlier[-1].seq]
         touched = tables.spark.read.schema(CHANGES).parquet(*fresh).select(S.KEY).distinct()
         changes, raw = (df.join(touched, S.KEY, "left_semi") for df in (changes, raw))
-    collapsed = M.collapse_batch(changes)
-    fixed = M.merge_collapsed(raw, collapsed).select(S.KEY, "rooms_count", "floor", "floors_count")
+    changes = changes.repartition(S.KEY)
+    first = changes.groupBy(S.KEY).agg(F.min_by(F.struct(*FIXED_STATE), "_order").alias("_first"), F.min("_step").alias("_first_step"))
+    known = raw.select(S.KEY, F.struct(*FIXED_STATE).alias("_known"))
+    fixed = first.join(known, S.KEY, "left").select(S.KEY, F.coalesce("_known", "_first").alias("_fixed"))
     at_end = changes.groupBy(S.KEY, "_step").agg(F.max_by(F.struct("total_meters", "price"), "_order").alias("_u"))
-    states = at_end.join(fixed, S.KEY).select(S.KEY, "_step", "rooms_count", "floor", "floors_count", "_u.*")
+    states = at_end.join(fixed, S.KEY).select(S.KEY, "_step", "_fixed.*", "_u.*")
     if base == 0:
         # The first step refreshed all rows that it didn't touch itself. Most of them were up to date.
-        before = raw.join(collapsed.select(S.KEY, "_first_step"), S.KEY, "left").where(F.coalesce(F.col("_first_step") > first_step, F.lit(True)))
+        before = raw.join(first.select(S.KEY, "_first_step"), S.KEY, "left").where(F.coalesce(F.col("_first_step") > first_step, F.lit(True)))
         old = _stored(tables, "processed", base).select(F.col(S.KEY).alias("_key"), F.struct(*M.STATE_COLUMNS).alias("_old"))
         same = (F.col(S.KEY) == F.col("_key")) & F.struct(*M.STATE_COLUMNS).eqNullSafe(F.col("_old"))
         states = states.unionByName(before.select(S.KEY, F.lit(first_step).alias("_step"), *M.STATE_COLUMNS).join(old, same, "left_anti"))

@@ -100,3 +100,19 @@ def test_a_load_writes_in_proportion_to_its_rows(spark, odd, scratch):
     rows = tables.landed_files(spark, odd).where(f"landed_day = '{day}' and segment in ('1', '2', '3')")
     assert 0 < brought <= spark.read.parquet(f"{odd}/listing_rows.parquet").join(rows, rows["path"] == tables.F.col("source_file")).count()
     assert len(os.listdir(os.path.join(scratch, "raw"))) == 1
+
+
+def test_changes_of_a_file_stay_together(spark, odd, scratch):
+    """They are worked out where the lines of the file meet, without a second shuffle."""
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    day, _ = files_of_newest_day(odd)
+    empty = loads.Tables(spark, scratch, [])
+    rows = tables._landed(spark, odd).drop("_stored")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        held = loads.load_files(empty, rows, tables.F.col("source_file"), tables.F.col("source_file"), tables.F.lit(day))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    stored = loads._changes(held).select("source_file", "_metadata.file_path").distinct()
+    assert stored.select("file_path").distinct().count() > 1
+    assert stored.count() == stored.select("source_file").distinct().count()
