@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,17 +117,26 @@ def latest_landing_day(spark: SparkSession, tables_dir: str) -> _dt.date:
     return day
 
 
-def load_days(spark: SparkSession, tables_dir: str, tables: LD.Tables, days: DataFrame, load_date: Column, by_segment: bool = False) -> LD.Tables:
+def load_days(
+    spark: SparkSession,
+    tables_dir: str,
+    tables: LD.Tables,
+    days: DataFrame,
+    load_date: Column,
+    part: Column | None = None,
+    then: Callable[[LD.Tables], LD.Tables] | None = None,
+) -> LD.Tables:
     """Apply all files of segments 1 to 3 that landed on the given days and aren't in the tables yet.
 
     Files go by landing day, segment, arrival time and path, whenever they are applied. Each day is a load step.
+    ``part`` says which files are committed together, and ``then`` is applied to the tables after each part.
     """
     files = landed_files(spark, tables_dir).join(days, "landed_day").where(F.col("segment").isin(S.DAILY_SEGMENTS))
     rows = landing.conform_landed(landing.read_table(spark, tables_dir, "listing_rows"), keep=("source_file", "line_no"))
     rows = rows.withColumn(S.KEY, L.listing_id("url")).join(files.withColumnRenamed("path", "source_file"), "source_file")
     day = F.date_format("landed_day", "yyyy-MM-dd")
     order = M.step_key(day, F.col("segment"), M.sortable_time(F.col("landed_at")), F.col("source_file"))
-    return LD.load_files(tables, rows, order, day, load_date, F.col("segment") if by_segment else None)
+    return LD.load_files(tables, rows, order, day, load_date, part, then)
 
 
 def _daily_tables(spark: SparkSession, tables_dir: str, out_dir: str, processed: bool) -> LD.Tables:
@@ -152,7 +162,7 @@ def load_daily_listing_batch(
     run_date = run_date or latest_landing_day(spark, tables_dir)
     load_ts = load_ts or _dt.datetime.combine(run_date, _dt.time())
     days = spark.createDataFrame([(run_date,)], "landed_day date")
-    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, False), days, F.lit(load_ts), by_segment=True)
+    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, False), days, F.lit(load_ts), part=F.col("segment"))
     return LD.read_raw(LD.compact(tables))
 
 
@@ -177,7 +187,7 @@ def daily_refresh_and_retrain(
     run_date = run_date or latest_landing_day(spark, tables_dir)
     load_ts = load_ts or _dt.datetime.combine(run_date, _dt.time())
     days = spark.createDataFrame([(run_date,)], "landed_day date")
-    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, True), days, F.lit(load_ts), by_segment=True)
+    tables = load_days(spark, tables_dir, _daily_tables(spark, tables_dir, out_dir, True), days, F.lit(load_ts), part=F.col("segment"))
     processed = LD.read_processed(LD.compact(LD.refresh(tables)))
     modelling.train_from_table(spark, processed, f"{out_dir}/models", style="second")
     return processed
@@ -188,21 +198,28 @@ def replay_daily_batches(
 ) -> DataFrame:
     """Backfill every landing day in order as a daily load of segments 1 to 3; returns the processed table.
 
-    ``days_per_unit`` days are loaded by one Spark job, which writes each day's changes
-    to both tables under that day, as a load of the day alone would. ``loads.read_raw`` and
-    ``loads.read_processed`` give the tables as they were after any day. A rerun with the same
-    ``out_dir`` goes on after the last finished unit and adds files that have come since for any day.
+    All files are read once, and their changes are stored by units of ``days_per_unit`` days. Then
+    unit after unit is committed to both tables, which hold each day's changes under that day, as a load of
+    the day alone would. ``loads.read_raw`` and ``loads.read_processed`` give the tables as they were after any
+    day. A rerun with the same ``out_dir`` goes on after the last finished unit and adds files that have come
+    since for any day.
     """
     sess.configure(spark)
     out_dir = out_dir or sess.run_folder(spark, "replay_daily_batches")
     tables = _daily_tables(spark, tables_dir, out_dir, True)
     files = landed_files(spark, tables_dir).where(F.col("segment").isin(S.DAILY_SEGMENTS))
     days = [r[0] for r in files.select("landed_day").distinct().orderBy("landed_day").collect()]
-    for at in range(0, len(days), days_per_unit):
-        unit = spark.createDataFrame([(d,) for d in days[at : at + days_per_unit]], "landed_day date")
-        tables = LD.refresh(load_days(spark, tables_dir, tables, unit, F.col("landed_day").cast("timestamp_ntz")))
-        log.info("replayed days up to %s", days[min(at + days_per_unit, len(days)) - 1])
-    return LD.read_processed(LD.compact(tables))
+    if days:
+        units = [(day, days[at - at % days_per_unit].isoformat()) for at, day in enumerate(days)]
+        dated = spark.createDataFrame(units, "landed_day date, unit string")
+        tables = load_days(spark, tables_dir, tables, dated, F.col("landed_day").cast("timestamp_ntz"), F.col("unit"), _refresh_unit)
+    # Nothing is left to refresh, unless an earlier run stopped just before.
+    return LD.read_processed(LD.compact(LD.refresh(tables)))
+
+
+def _refresh_unit(tables: LD.Tables) -> LD.Tables:
+    log.info("replayed the days of the unit from %s", tables.commits[-1].label)
+    return LD.refresh(tables)
 
 
 def create_listing_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -102,6 +102,13 @@ def test_a_load_writes_in_proportion_to_its_rows(spark, odd, scratch):
     assert len(os.listdir(os.path.join(scratch, "raw"))) == 1
 
 
+def test_a_backfill_reads_the_landed_rows_once(spark, odd, scratch):
+    tables.replay_daily_batches(spark, odd, days_per_unit=60, out_dir=scratch)
+    brought = loads.open_tables(spark, scratch).of("load")
+    assert len(brought) > 1
+    assert len({c.path for c in brought}) == 1
+
+
 def test_changes_of_a_file_stay_together(spark, odd, scratch):
     """They are worked out where the lines of the file meet, without a second shuffle."""
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
