@@ -27,13 +27,14 @@ def scoped_records(
     segments: list[str] = S.TRAINING_SEGMENTS,
 ) -> DataFrame:
     """One record per (source_file, line_no) in scope, with the snapshot file it belongs to."""
-    records = listing_rows.dropDuplicates(["source_file", "line_no"])
     ts = L.snapshot_ts("source_file")
     seg = L.segment("source_file")
-    return (
-        records.where(landing.in_scope(city, deal_type, segments) & ts.isNotNull())
-        .withColumn("file_name", F.concat(seg, F.lit("_"), L.version_label(ts, "minute"), F.lit(".csv")))
+    named = listing_rows.where(seg.isin(segments) & ts.isNotNull()).withColumn(
+        "file_name", F.concat(seg, F.lit("_"), L.version_label(ts, "minute"), F.lit(".csv"))
     )
+    # The source file decides the file name, so one shuffle serves both the duplicates and the files.
+    records = named.repartition("file_name").dropDuplicates(["file_name", "source_file", "line_no"])
+    return records.where(landing.in_scope(city, deal_type, segments))
 
 
 def collect_listing_snapshots(

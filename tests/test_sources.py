@@ -1,3 +1,4 @@
+import csv
 import os
 import re
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from kvartal import schemas as S
+from kvartal import session
 from kvartal.plans import collect
 from kvartal.sources import landing
 
@@ -89,6 +91,29 @@ def test_collected_snapshots_read_back_unchanged(spark, odd, scratch):
     assert all(re.fullmatch(r"[1-4]_\d{4}-\d\d-\d\d_\d\d-\d\d\.csv", n) for n in names)
 
 
+def test_a_task_reads_many_small_snapshots(spark, scratch):
+    # Made-up snapshots of one line each.
+    for i in range(200):
+        _write(f"{scratch}/landing/1_{i}.csv", f"url,price\nhttps://x.example/flat/{i},{i}\n")
+    session.configure(spark)
+    rows = landing.scan_snapshots(spark, f"{scratch}/landing")
+    assert rows.count() == 200
+    assert spark.read.text(f"{scratch}/landing").rdd.getNumPartitions() <= 8
+
+
+def test_snapshots_are_written_whole_and_in_order(spark, scratch):
+    # Made-up listings, with text that needs quotes.
+    given = [("b.csv", f"{'ab'[i % 2]}.csv", i, f'Дом "{i}",\nкв. 1') for i in range(20)]
+    df = spark.createDataFrame(given, "file_name string, source_file string, line_no int, street string").repartition(5)
+    rows = df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in S.LISTING_FIELDS if n != "street"])
+    landing.write_snapshots(rows, f"{scratch}/out")
+    assert [n for n in os.listdir(f"{scratch}/out") if not n.startswith(".")] == ["b.csv"]
+    with open(f"{scratch}/out/b.csv", encoding="utf-8", newline="") as fh:
+        header, *lines = csv.reader(fh)
+    assert header == S.LISTING_COLUMNS
+    assert [r[header.index("street")] for r in lines] == [street for *_, street in sorted(given, key=lambda g: g[1:3])]
+
+
 def test_ingest_listings_scopes_records(spark, odd, scratch):
     rows = landing.read_table(spark, odd, "listing_rows")
     rows.write.mode("overwrite").json(f"{scratch}/records")
