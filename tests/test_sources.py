@@ -77,6 +77,15 @@ def test_scan_reads_quoted_headers_long_files_and_odd_names(spark, scratch):
     assert len(other["author"]) == 70_001 and other["price"] == 5 and other["url"] is None
 
 
+def test_scan_reads_each_file_in_one_task(spark, scratch):
+    # A made-up snapshot with an empty line, a short line, a long one and a line break inside a value.
+    _write(f"{scratch}/landing/1_2025-05-11_12-00.csv", 'url,price,street\nu1,1\n\nu2,2,"a\n""b""",x\n,3,\n')
+    rows = landing.scan_snapshots(spark, f"{scratch}/landing")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    got = [(r["line_no"], r["url"], r["price"], r["street"]) for r in rows.collect()]
+    assert got == [(1, "u1", 1, None), (2, "u2", 2, 'a\n"b"'), (3, None, 3, None)]
+
+
 def test_collected_snapshots_read_back_unchanged(spark, odd, scratch):
     out = collect.collect_listing_snapshots(spark, odd, out_dir=scratch)
     records = collect.scoped_records(landing.read_table(spark, odd, "listing_rows"))
