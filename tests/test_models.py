@@ -70,6 +70,19 @@ def test_models_are_ranked_by_r2(spark, odd, compare):
     assert board["rank"].tolist() == [1, 2, 3, 4] and board["r2"].is_monotonic_decreasing
 
 
+def test_boosting_runs_no_tasks_for_empty_partitions(spark, odd, monkeypatch):
+    parts = []
+    fit = modelling.MD.fit_gradient_boosting
+    monkeypatch.setattr(modelling.MD, "fit_gradient_boosting", lambda train, **o: parts.append(train.rdd.getNumPartitions()) or fit(train, **o))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        modelling.compare_price_models_at_scale(spark, odd, num_trees=1, max_depth=2, boosting_stages=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(parts) == 1 and parts[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_a_new_version_is_later_than_all_saved_ones():
     now = dt.datetime(2026, 5, 1, 12, 30, 15)
     assert registry.later_name([], "minute", now) == "best_model_2026-05-01_12-30"
